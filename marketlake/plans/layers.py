@@ -12,11 +12,11 @@ from marketlake.plans import sqlparts
 from marketlake.sources.tables import bar_feed
 
 # Reference SQL of each layer, over the raw tables registered as views.
-TYPED_BRONZE_SQL = sqlparts.TYPED_BRONZE
-SILVER_NEWEST_SNAPSHOT_SQL = sqlparts.SILVER_NEWEST
+BRONZE_TYPED_SQL = sqlparts.TYPED_BRONZE
+SILVER_PRICES_SQL = sqlparts.SILVER_NEWEST
 SILVER_ALL_SNAPSHOTS_SQL = sqlparts.SILVER_ALL
 SILVER_NONNEGATIVE_VOLUME_SQL = f"SELECT * FROM ({sqlparts.SILVER_NEWEST}) WHERE volume >= 0"
-GOLD_NEWEST_SNAPSHOT_SQL = sqlparts.GOLD_NEWEST
+GOLD_DAILY_METRICS_SQL = sqlparts.GOLD_NEWEST
 GOLD_ALL_SNAPSHOTS_SQL = sqlparts.GOLD_ALL
 
 
