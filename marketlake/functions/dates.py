@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A trailing UTC offset such as '+09:00', '-0500' or 'Z'.
-_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
-
 # Snapshot objects are named raw/<UTC yyyy-MM-dd_HH-mm-ss>.csv.
 SNAPSHOT_NAME_PATTERN = r"^raw/([0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2}-[0-9]{2})\.csv$"
 SNAPSHOT_STAMP_FORMAT = "yyyy-MM-dd_HH-mm-ss"
 
 
-def _fail_unless_parsed(text: Column, parsed: Column, what: str) -> Column:
+def _fail_unless_parsed(text: Column, parsed: Column, result_type: str, what: str) -> Column:
+    """``parsed``, or a job failure when non-null text did not parse.
+
+    ``coalesce`` evaluates the parse once; the failure branch runs only on null.
+    """
     message = F.concat(F.lit(f"cannot parse {what}: '"), text, F.lit("'"))
-    return F.when(text.isNull(), F.lit(None)).when(parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+    return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(message).cast(result_type)))
 
 
 def utc_date(text: Column | str) -> Column:
@@ -29,15 +30,26 @@ def utc_date(text: Column | str) -> Column:
     instant = text.try_cast("timestamp")
     # Epoch days of the instant: this does not depend on the session time zone.
     from_offset = F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))
+    # A zone-less parse ignores an offset, so it is only used when there is none.
     no_offset = F.to_date(text.try_cast("timestamp_ntz"))
-    parsed = F.when(text.rlike(_OFFSET_PATTERN), from_offset).otherwise(no_offset)
-    return _fail_unless_parsed(text, parsed, "bar date")
+    parsed = F.when(has_utc_offset(text), from_offset).otherwise(no_offset)
+    return _fail_unless_parsed(text, parsed, "date", "bar date")
+
+
+def has_utc_offset(text: Column) -> Column:
+    """Whether a date-time text ends in an offset ('+09:00', '-0500') or 'Z'.
+
+    After the ten characters of the date, '+' or '-' can only start an offset;
+    plain character tests are much cheaper than a regular expression per row.
+    """
+    tail = F.substring(text, 11, 64)
+    return tail.contains("+") | tail.contains("-") | tail.endswith("Z")
 
 
 def naive_timestamp(text: Column | str) -> Column:
     """Text as a timestamp without time zone, keeping its wall time; bad text fails."""
     text = F.col(text) if isinstance(text, str) else text
-    return _fail_unless_parsed(text, text.try_cast("timestamp_ntz"), "timestamp")
+    return _fail_unless_parsed(text, text.try_cast("timestamp_ntz"), "timestamp_ntz", "timestamp")
 
 
 def local_date(text: Column | str) -> Column:

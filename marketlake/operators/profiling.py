@@ -67,12 +67,21 @@ def return_quantiles_approx(gold: DataFrame, accuracy: int = 10000) -> DataFrame
     return q.select("ticker", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
 
 
-def distinct_keys_approx(typed: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact row count and HyperLogLog estimates of distinct tickers and ticker-dates."""
+def distinct_keys_approx(typed: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Exact row count and HyperLogLog estimates of distinct tickers and ticker-dates.
+
+    DataSketches HLL sketches with 2^16 buckets have a relative standard error
+    of about 0.4%, are merged map-side, and are exact while a count is small. A
+    ticker-date is hashed to 64 bits first; a null date hashes as the ticker
+    alone, so it counts as one value per ticker.
+    """
+    def estimate(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
+
     return typed.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("ticker", rsd).alias("tickers"),
-        F.approx_count_distinct(F.struct("ticker", "date"), rsd).alias("keys"),
+        estimate(F.col("ticker")).alias("tickers"),
+        estimate(F.xxhash64("ticker", "date")).alias("keys"),
     )
 
 

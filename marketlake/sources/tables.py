@@ -14,9 +14,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a scan over all cores when it yields fewer partitions than cores.
+
+    A large feed already scans in many more partitions than there are cores, and
+    is returned unchanged. A small one held in a single file or row group would
+    otherwise run its parsing and first aggregation in one task. Hashing on a
+    unique key keeps the spread deterministic when a task is retried, and filters
+    and column pruning still reach the scan below it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed Bronze lines: one row per CSV line of every snapshot."""
-    return read_table(spark, data_dir, "bar_feed")
+    return spread(read_table(spark, data_dir, "bar_feed"), "_seq")
 
 
 def fetch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
