@@ -23,7 +23,7 @@ SUMMARY_COLUMNS = [
 
 
 def as_of_date(as_of: dt.date | str | None) -> Column:
-    """A reference date literal; today's UTC date when not given."""
+    """An as-of date literal; today's UTC date when not given."""
     if as_of is None:
         return F.lit(dt.datetime.now(dt.timezone.utc).date())
     if isinstance(as_of, str):

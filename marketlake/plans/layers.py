@@ -11,7 +11,7 @@ from marketlake.operators.typing import type_bronze
 from marketlake.plans import sqlparts
 from marketlake.sources.tables import bar_feed
 
-# Reference SQL of each layer, over the raw tables registered as views.
+# Equivalent SQL of each layer, over the raw tables registered as views.
 BRONZE_TYPED_SQL = sqlparts.TYPED_BRONZE
 SILVER_PRICES_SQL = sqlparts.SILVER_NEWEST
 SILVER_ALL_SNAPSHOTS_SQL = sqlparts.SILVER_ALL

@@ -1,4 +1,4 @@
-"""Shared SQL fragments for the reference SQL of the jobs (DuckDB dialect).
+"""Shared SQL fragments for the equivalent SQL of the jobs (DuckDB dialect).
 
 They restate each layer declaratively over the raw tables, registered as views
 under their own names, so a job can be checked against an independent engine.
