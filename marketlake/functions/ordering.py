@@ -16,9 +16,12 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     Rows are range-partitioned and sorted on the order, so partition k holds the
     k-th slice. Each row's rank inside its slice comes from its row id, and the
     slice offsets come from per-partition counts: a table with one row per
-    partition, small enough to broadcast whatever the data size. The tagged rows
-    are checkpointed so both uses see the same ids. An ``ORDER BY`` window
-    without ``PARTITION BY`` would instead pull every row into one task.
+    partition, small enough to broadcast whatever the data size.
+
+    The input is checkpointed first, so the upstream plan runs once; range
+    sampling, the slices and the counts all read the same files, and because the
+    order is total, any recomputed slice gets the same ids. An ``ORDER BY``
+    window without ``PARTITION BY`` would instead pull every row into one task.
     """
     spark = df.sparkSession
     from marketlake.session import workspace
@@ -26,12 +29,12 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     workspace(spark)
     slices = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     tagged = (
-        df.repartitionByRange(slices, *order)
+        df.checkpoint(eager=True)
+        .repartitionByRange(slices, *order)
         .sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
         .withColumn("_slice", F.shiftright(F.col("_row_id"), _INDEX_BITS))
         .withColumn("_in_slice", F.col("_row_id").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1)))
-        .checkpoint(eager=True)
     )
     offsets = (
         tagged.groupBy("_slice")

@@ -24,11 +24,19 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     and column pruning still reach the scan below it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    files = tuple(sorted(df.inputFiles()))
+    memo = (df.sparkSession.sparkContext.applicationId, files, cores)
+    if memo not in _SCAN_PARTITIONS:
+        _SCAN_PARTITIONS[memo] = df.rdd.getNumPartitions()
+    if _SCAN_PARTITIONS[memo] >= cores:
         return df
     return df.repartition(cores, key)
 
 
+# Scan partition counts already planned in this application, by input files.
+_SCAN_PARTITIONS: dict = {}
+
+
 def bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed Bronze lines: one row per CSV line of every snapshot."""
     return spread(read_table(spark, data_dir, "bar_feed"), "_seq")
