@@ -242,3 +242,25 @@ def run_summary_history(labelled_per_snapshot: DataFrame) -> DataFrame:
         "ingested_from",
         "ingested_to",
     )
+
+
+def quarantine_by_reason(labelled: DataFrame) -> DataFrame:
+    """Per snapshot and reason: how many of its lines stay out of Silver."""
+    return (
+        labelled.where(F.col("reason").isNotNull())
+        .groupBy("snapshot", "reason")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+
+
+def stale_tickers(silver: DataFrame, days: int = 5) -> DataFrame:
+    """Tickers whose newest Silver date lags the newest Silver date of all tickers by more than ``days``.
+
+    The feed-wide newest date is a one-row global aggregate, attached to the
+    per-ticker summary with a broadcast equality join on a constant key.
+    """
+    per_ticker = silver.groupBy("ticker").agg(F.max("date").alias("last_date")).withColumn("_k", F.lit(1))
+    newest = silver.agg(F.max("date").alias("feed_last_date")).withColumn("_k", F.lit(1))
+    joined = per_ticker.join(F.broadcast(newest), "_k")
+    lag = F.datediff(F.col("feed_last_date"), F.col("last_date"))
+    return joined.select("ticker", "last_date", "feed_last_date", lag.alias("lag_days")).where(F.col("lag_days") > days)

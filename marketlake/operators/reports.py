@@ -155,3 +155,18 @@ def recent_top_movers(gold: DataFrame, as_of: dt.date | str | None = None, days:
     """top_movers over each ticker's recent rows only."""
     cutoff = F.date_sub(as_of_date(as_of), days)
     return top_movers(gold.where(F.col("date") >= cutoff))
+
+
+def extreme_moves(gold: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Daily returns larger than ``threshold`` times the ticker's volatility as of the day before.
+
+    The previous row's 30-row volatility comes from a lag over the same
+    ticker-by-date window as the Gold metrics, so no new shuffle is needed when
+    it follows them.
+    """
+    previous = F.lag("volatility_30").over(Window.partitionBy("ticker").orderBy("date"))
+    with_prev = gold.select("ticker", "date", "close", "daily_return_pct", previous.alias("previous_volatility"))
+    ratio = F.abs(F.col("daily_return_pct")) / F.col("previous_volatility")
+    return with_prev.where(F.col("previous_volatility") > 0).select(
+        "ticker", "date", "close", "daily_return_pct", "previous_volatility", F.round(ratio, 4).alias("move_ratio")
+    ).where(F.col("move_ratio") > threshold)

@@ -159,6 +159,29 @@ FROM ({sqlparts.labelled_lines(TYPED, partition='snapshot, ticker, date', order=
 """
 
 
+QUARANTINE_BY_REASON_SQL = f"""
+SELECT snapshot, reason, count(*) AS lines FROM ({sqlparts.labelled_lines(TYPED)}) WHERE reason IS NOT NULL
+GROUP BY snapshot, reason
+"""
+
+STALE_TICKERS_SQL = f"""
+SELECT ticker, last_date, feed_last_date, CAST(feed_last_date - last_date AS INTEGER) AS lag_days FROM (
+  SELECT ticker, max(date) AS last_date, (SELECT max(date) FROM ({SILVER})) AS feed_last_date
+  FROM ({SILVER}) GROUP BY ticker
+) WHERE feed_last_date - last_date > 5
+"""
+
+
+def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot and reason, the lines kept out of Silver: feed quality over time."""
+    return ops.quarantine_by_reason(labelled_lines(spark, data_dir))
+
+
+def stale_tickers(spark: SparkSession, data_dir: str, days: int = 5) -> DataFrame:
+    """Tickers whose Silver history stops more than ``days`` before the feed's newest date."""
+    return ops.stale_tickers(silver_all_snapshots(spark, data_dir), days)
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values (null, or NaN in double columns) of every raw feed column."""
     return ops.missing_counts(bar_feed(spark, data_dir))

@@ -117,6 +117,19 @@ FROM ({GOLD})
 """
 
 
+EXTREME_MOVES_SQL = f"""
+SELECT ticker, date, close, daily_return_pct, previous_volatility,
+  {sqlparts.round4('abs(daily_return_pct) / previous_volatility')} AS move_ratio
+FROM (SELECT *, lag(volatility_30) OVER (PARTITION BY ticker ORDER BY date) AS previous_volatility FROM ({GOLD}))
+WHERE previous_volatility > 0 AND {sqlparts.round4('abs(daily_return_pct) / previous_volatility')} > 3
+"""
+
+
+def extreme_moves(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Gold rows whose return exceeds ``threshold`` times the prior 30-row volatility."""
+    return ops.extreme_moves(gold_all_snapshots(spark, data_dir), threshold)
+
+
 def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker: newest date, all-time maxima of the latest-looking values, mean return."""
     return ops.latest_metrics(gold_all_snapshots(spark, data_dir)).select(*ops.SUMMARY_COLUMNS)
