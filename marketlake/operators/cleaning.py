@@ -118,21 +118,29 @@ def rejection_reason(
     typed: DataFrame,
     key: Sequence[str] = KEY,
     newest_first: Sequence[str] = NEWEST_FIRST,
+    line_id: str = "_seq",
 ) -> DataFrame:
     """Add ``reason``: the first rule that keeps each line out of Silver, or null.
 
     'superseded' (a newer line of the same key exists), then 'null' (a critical
     value is null or NaN), 'price' (a price is not above zero), 'range'
     (high < low). Rows with a null reason are exactly the Silver rows.
+
+    The newest line of each key is found with the limited ranking of
+    ``keep_newest_line`` (one line per key per task survives the map side), and
+    every line learns whether it is that line through a join on its unique
+    ``line_id``. Neither step gathers all copies of a key into one task, however
+    often a bar was landed.
     """
-    rank = _newest_rank(key, newest_first)
+    newest_ids = keep_newest_line(typed, key, newest_first).select(F.col(line_id).alias("_newest_id"))
+    marked = typed.join(newest_ids, typed[line_id] == newest_ids["_newest_id"], "left")
     reason = (
-        F.when(rank > F.lit(1), F.lit(REASON_SUPERSEDED))
+        F.when(F.col("_newest_id").isNull(), F.lit(REASON_SUPERSEDED))
         .when(_has_critical_gap(typed), F.lit(REASON_NULL))
         .when(~_all_prices_positive(), F.lit(REASON_PRICE))
         .when(~_high_at_least_low(), F.lit(REASON_RANGE))
     )
-    return typed.withColumn("reason", reason)
+    return marked.withColumn("reason", reason).drop("_newest_id")
 
 
 def passes_rules_alone(df: DataFrame) -> Column:

@@ -121,17 +121,17 @@ def duplicate_bar_keys(typed: DataFrame) -> DataFrame:
 def keys_lost_to_bad_last_line(typed: DataFrame) -> DataFrame:
     """Ticker-dates absent from Silver although an older line would have passed alone.
 
-    The newest line of a key decides whether the key reaches Silver, so a ranking
-    window on (ticker, date) and an aggregation on the same keys answer it without
-    joining Silver back.
+    The newest line of a key decides whether the key reaches Silver, so one
+    aggregation on (ticker, date) answers it: line counts, lines that pass alone,
+    and whether the newest line (greatest snapshot, then line id) passes. All
+    three combine map-side, so many copies of one key never meet in one task.
     """
     dated = typed.where(F.col("date").isNotNull())
-    newest = Window.partitionBy("ticker", "date").orderBy(F.col("snapshot").desc(), F.col("_seq").desc())
-    flagged = dated.withColumn("_good", passes_rules_alone(dated)).withColumn("_newest", F.row_number().over(newest) == 1)
+    flagged = dated.withColumn("_good", passes_rules_alone(dated))
     keys = flagged.groupBy("ticker", "date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("_good").alias("good_lines"),
-        F.bool_or(F.col("_newest") & F.col("_good")).alias("_kept"),
+        F.max_by("_good", F.struct("snapshot", "_seq")).alias("_kept"),
     )
     return keys.where(~F.col("_kept") & (F.col("good_lines") > 0)).select("ticker", "date", "lines", "good_lines")
 

@@ -1,4 +1,7 @@
-"""Builders for small typed inputs used across the tests."""
+"""Builders for small inputs used across the tests.
+
+All bars, tickers and snapshot names built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
