@@ -93,3 +93,15 @@ def test_signal_disagreement_uses_one_aggregation(spark):
     g = gold(spark)
     out = rep.signal_disagreement(g).collect()
     assert all(r["max_signal"] != r["latest_signal"] for r in out)
+
+
+def test_positions_and_context_on_empty_inputs(spark):
+    from marketlake.plans.prompts import context_from_gold
+    from marketlake.sources import landing
+
+    empty_listing = spark.createDataFrame([], "path string, size_bytes long, modified_at timestamp, header string")
+    assert landing.list_snapshots(empty_listing).count() == 0
+    empty_gold = gold(spark).where(F.lit(False))
+    row = context_from_gold(empty_gold).collect()[0]
+    assert row["tickers"] == 0 and row["context"].startswith("LATEST STOCK METRICS SUMMARY")
+    assert rep.rank_by_return(rep.latest_metrics(empty_gold)).count() == 0
