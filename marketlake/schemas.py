@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     DateType,
+    IntegerType,
     DoubleType,
     LongType,
     StringType,
@@ -131,7 +132,7 @@ PROMPT_SCHEMA = StructType(
         StructField("request_id", LongType()),
         StructField("system", StringType()),
         StructField("prompt", StringType()),
-        StructField("max_tokens", LongType()),
+        StructField("max_tokens", IntegerType()),
     ]
 )
 

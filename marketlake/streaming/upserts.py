@@ -37,7 +37,7 @@ def upsert_batch(spark: SparkSession, warehouse: str, batch: DataFrame, with_gol
         return
     silver_from_newest_lines(spark, paths["state"], paths["silver"], buckets)
     if with_gold:
-        refresh_gold(spark, paths["silver"], paths["gold"], typed.select("ticker").distinct())
+        refresh_gold(spark, paths["silver"], paths["gold"], typed.select("ticker").distinct(), buckets)
 
 
 def start_upserts(
