@@ -58,11 +58,15 @@ def silver_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(bronze_typed(spark, data_dir))
 
 
-def gold_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_daily_metrics(spark: SparkSession, data_dir: str, series_block_rows: int | None = None) -> DataFrame:
     """Gold over the newest snapshot's Silver."""
-    return gold_metrics(silver_prices(spark, data_dir))
+    return gold_metrics(silver_prices(spark, data_dir), series_block_rows)
 
 
-def gold_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold over Silver from every snapshot; the Gold that the reports read."""
-    return gold_metrics(silver_all_snapshots(spark, data_dir))
+def gold_all_snapshots(spark: SparkSession, data_dir: str, series_block_rows: int | None = None) -> DataFrame:
+    """Gold over Silver from every snapshot; the Gold that the reports read.
+
+    Pass ``series_block_rows`` when one ticker's series could outgrow a task:
+    the series is then processed in blocks of that many rows, with equal results.
+    """
+    return gold_metrics(silver_all_snapshots(spark, data_dir), series_block_rows)

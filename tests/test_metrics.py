@@ -53,3 +53,29 @@ def test_tickers_do_not_affect_each_other_and_survive_repartitioning(spark):
     assert sorted(together.where("ticker = 'AAA'").collect()) == alone
     assert together.count() == 80
     assert together.columns == GOLD_COLUMNS
+
+
+def test_blocked_series_give_identical_gold(spark, odd_dir):
+    from marketlake.plans.layers import silver_all_snapshots
+
+    silver = silver_all_snapshots(spark, odd_dir)
+    plain = sorted(gold_metrics(silver).collect())
+    for block_rows in (30, 47, 400):
+        assert sorted(gold_metrics(silver, series_block_rows=block_rows).collect()) == plain
+
+
+def test_group_positions_match_a_plain_sort(spark):
+    import random
+
+    from marketlake.functions.ordering import with_group_position
+
+    rnd = random.Random(5)
+    rows = [("HOT" if rnd.random() < 0.7 else f"T{rnd.randint(0, 20)}", i) for i in range(4000)]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "ticker string, day long").repartition(9)
+    got = {(r["ticker"], r["day"]): r["p"] for r in with_group_position(df, ["ticker"], ["day"], "p").collect()}
+    expected = {}
+    for t in {r[0] for r in rows}:
+        for i, day in enumerate(sorted(d for x, d in rows if x == t)):
+            expected[(t, day)] = i + 1
+    assert got == expected
