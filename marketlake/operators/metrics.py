@@ -90,6 +90,12 @@ def gold_metrics(silver: DataFrame, series_block_rows: int | None = None) -> Dat
     return select_gold_columns(_blocked_metrics(rows, series_block_rows))
 
 
+def gold_metrics_with(silver: DataFrame, extra: list[str]) -> DataFrame:
+    """Gold columns plus extra Silver columns carried through the same windows."""
+    rows = silver.select("ticker", "date", "close", "volume", *[c for c in extra if c != "volume"])
+    return _all_metrics(rows, SERIES).select(*GOLD_COLUMNS, *extra)
+
+
 def _blocked_metrics(rows: DataFrame, block_rows: int) -> DataFrame:
     from marketlake.functions.ordering import with_group_position
 

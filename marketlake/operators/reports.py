@@ -170,3 +170,17 @@ def extreme_moves(gold: DataFrame, threshold: float = 3.0) -> DataFrame:
     return with_prev.where(F.col("previous_volatility") > 0).select(
         "ticker", "date", "close", "daily_return_pct", "previous_volatility", F.round(ratio, 4).alias("move_ratio")
     ).where(F.col("move_ratio") > threshold)
+
+
+def volume_spikes(gold_with_volume: DataFrame, multiple: float = 3.0) -> DataFrame:
+    """Bars whose volume exceeds ``multiple`` times the 30-row average volume as of the day before.
+
+    Takes Gold rows joined with their Silver volume; the previous row's average
+    comes from a lag over the same ticker-by-date window as the Gold metrics.
+    """
+    previous = F.lag("volume_avg_30").over(Window.partitionBy("ticker").orderBy("date"))
+    rows = gold_with_volume.select("ticker", "date", "volume", previous.alias("previous_volume_avg"))
+    ratio = F.col("volume") / F.col("previous_volume_avg")
+    return rows.where(F.col("previous_volume_avg") > 0).select(
+        "ticker", "date", "volume", "previous_volume_avg", F.round(ratio, 4).alias("volume_ratio")
+    ).where(F.col("volume_ratio") > multiple)

@@ -130,6 +130,28 @@ def extreme_moves(spark: SparkSession, data_dir: str, threshold: float = 3.0) ->
     return ops.extreme_moves(gold_all_snapshots(spark, data_dir), threshold)
 
 
+VOLUME_SPIKES_SQL = f"""
+SELECT ticker, date, volume, previous_volume_avg,
+  {sqlparts.round4('volume / previous_volume_avg')} AS volume_ratio
+FROM (
+  SELECT g.ticker, g.date, s.volume,
+    lag(g.volume_avg_30) OVER (PARTITION BY g.ticker ORDER BY g.date) AS previous_volume_avg
+  FROM ({GOLD}) g JOIN ({SILVER}) s ON g.ticker = s.ticker AND g.date = s.date
+)
+WHERE previous_volume_avg > 0 AND {sqlparts.round4('volume / previous_volume_avg')} > 3
+"""
+
+
+def volume_spikes(spark: SparkSession, data_dir: str, multiple: float = 3.0) -> DataFrame:
+    """Silver bars traded at more than ``multiple`` times their recent average volume.
+
+    Gold is computed from Silver with the volume carried along, so no join is needed.
+    """
+    from marketlake.operators.metrics import gold_metrics_with
+
+    return ops.volume_spikes(gold_metrics_with(silver_all_snapshots(spark, data_dir), ["volume"]), multiple)
+
+
 def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker: newest date, all-time maxima of the latest-looking values, mean return."""
     return ops.latest_metrics(gold_all_snapshots(spark, data_dir)).select(*ops.SUMMARY_COLUMNS)
