@@ -50,7 +50,10 @@ def test_incremental_merges_equal_a_full_rebuild_and_reruns_change_nothing(spark
     warehouse = tempfile.mkdtemp(prefix="wh-")
     gold = publishing.gold_incremental_refresh(spark, sf_small, warehouse)
     assert sorted(gold.collect()) == sorted(layers.gold_all_snapshots(spark, sf_small).collect())
-    silver = spark.read.parquet(f"{warehouse}/silver").drop("bucket")
+    from marketlake.operators.merging import read_layer
+    from marketlake.schemas import SILVER_COLUMNS, SILVER_SCHEMA
+
+    silver = read_layer(spark, f"{warehouse}/silver", SILVER_COLUMNS, SILVER_SCHEMA)
     assert sorted(silver.collect()) == sorted(layers.silver_all_snapshots(spark, sf_small).collect())
     merged = publishing.merged_snapshots(spark, warehouse)
     assert merged == {r[0] for r in spark.read.parquet(f"{sf_small}/bar_feed.parquet").select("snapshot").distinct().collect()}
@@ -69,3 +72,19 @@ def test_refresh_fails_when_no_ticker_returned_bars(spark, sf_small, tmp_path):
     with pytest.raises(ValueError, match="no requested ticker"):
         publishing.refresh_end_to_end(spark, str(empty_dir), str(tmp_path / "land"), str(tmp_path / "wh"))
     assert not (tmp_path / "wh" / "silver").exists()
+
+
+def test_merge_that_empties_a_bucket_removes_its_rows(spark):
+    from marketlake.operators.merging import merge_snapshot, read_layer, refresh_gold
+    from marketlake.operators.typing import type_bronze
+    from marketlake.schemas import GOLD_COLUMNS, GOLD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+    from tests.rows import raw_frame, raw_line
+
+    warehouse = tempfile.mkdtemp(prefix="wh-")
+    first = type_bronze(raw_frame(spark, [raw_line(1, "ONLY", close=10.0, snapshot="raw/2026-01-03_00-00-00.csv")]))
+    second = type_bronze(raw_frame(spark, [raw_line(2, "ONLY", close=None, snapshot="raw/2026-01-04_00-00-00.csv")]))
+    for batch in (first, second):
+        buckets = merge_snapshot(spark, f"{warehouse}/silver", batch)
+        refresh_gold(spark, f"{warehouse}/silver", f"{warehouse}/gold", batch.select("ticker").distinct(), buckets)
+    assert read_layer(spark, f"{warehouse}/silver", SILVER_COLUMNS, SILVER_SCHEMA).count() == 0
+    assert read_layer(spark, f"{warehouse}/gold", GOLD_COLUMNS, GOLD_SCHEMA).count() == 0
