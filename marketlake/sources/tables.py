@@ -14,18 +14,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, key: str, source: str) -> DataFrame:
     """Hash-spread a scan over all cores when it yields fewer partitions than cores.
 
     A large feed already scans in many more partitions than there are cores, and
     is returned unchanged. A small one held in a single file or row group would
     otherwise run its parsing and first aggregation in one task. Hashing on a
     unique key keeps the spread deterministic when a task is retried, and filters
-    and column pruning still reach the scan below it.
+    and column pruning still reach the scan below it. The partition count of a
+    ``source`` path is planned once per application.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    files = tuple(sorted(df.inputFiles()))
-    memo = (df.sparkSession.sparkContext.applicationId, files, cores)
+    memo = (df.sparkSession.sparkContext.applicationId, source, cores)
     if memo not in _SCAN_PARTITIONS:
         _SCAN_PARTITIONS[memo] = df.rdd.getNumPartitions()
     if _SCAN_PARTITIONS[memo] >= cores:
@@ -33,13 +33,13 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key)
 
 
-# Scan partition counts already planned in this application, by input files.
+# Scan partition counts already planned in this application, by source path.
 _SCAN_PARTITIONS: dict = {}
 
 
 def bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed Bronze lines: one row per CSV line of every snapshot."""
-    return spread(read_table(spark, data_dir, "bar_feed"), "_seq")
+    return spread(read_table(spark, data_dir, "bar_feed"), "_seq", table_path(data_dir, "bar_feed"))
 
 
 def fetch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
