@@ -52,3 +52,17 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def replace_folder(spark: SparkSession, source: str, target: str) -> str:
+    """Swap a completely written ``source`` in for ``target`` (an explicit overwrite).
+
+    The old folder is kept as a backup beside it (``<target>.bak-<id>``) and its
+    name returned; it is never deleted here.
+    """
+    import uuid
+
+    backup = f"{target}.bak-{uuid.uuid4().hex[:12]}"
+    rename(spark, target, backup)
+    rename(spark, source, target)
+    return backup
