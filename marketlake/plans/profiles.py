@@ -193,14 +193,17 @@ def null_profile_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: count, mean, sample std, min, exact quartiles and max of daily returns, to 3 places."""
     return ops.return_distribution(gold_all_snapshots(spark, data_dir))
 
 
 def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: daily-return quartiles from a mergeable sketch, cheap at any scale, with the exact count."""
     return ops.return_quantiles_approx(gold_all_snapshots(spark, data_dir))
 
 
 def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of the feed with sketch estimates of distinct tickers and ticker-dates."""
     return ops.distinct_keys_approx(bronze_typed(spark, data_dir))
 
 
@@ -218,30 +221,37 @@ def labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticker-dates landed more than once: copies, distinct versions and snapshots per key."""
     return ops.duplicate_bar_keys(bronze_typed(spark, data_dir))
 
 
 def keys_lost_to_bad_last_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticker-dates missing from Silver because their newest line failed while an older one was valid."""
     return ops.keys_lost_to_bad_last_line(bronze_typed(spark, data_dir))
 
 
 def utc_date_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed offset: lines, and lines whose UTC date differs from the written local date."""
     return ops.utc_date_shift_audit(bar_feed(spark, data_dir))
 
 
 def snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot: lines, tickers, bar date range and lines that repeat a ticker-date."""
     return ops.snapshot_profile(bronze_typed(spark, data_dir))
 
 
 def ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per Silver ticker: first and last date, rows, and how many snapshots carried it."""
     return ops.ticker_coverage(silver_all_snapshots(spark, data_dir), bar_feed(spark, data_dir))
 
 
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars whose close changed from the previous snapshot that carried them: late corrections."""
     return ops.snapshot_revisions(bronze_typed(spark, data_dir))
 
 
 def backfilled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots that brought dates older than a ticker's earlier history, such as a longer period landing later."""
     return ops.backfilled_bars(bronze_typed(spark, data_dir))
 
 

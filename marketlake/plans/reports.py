@@ -163,30 +163,36 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: rounded mean daily return, rounded peak volatility and highest close."""
     return ops.top_movers(gold_all_snapshots(spark, data_dir))
 
 
 def rank_by_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers ordered by mean daily return, best first, with an explicit gapless position."""
     return ops.rank_by_return(ops.latest_metrics(gold_all_snapshots(spark, data_dir)))
 
 
 def top_bottom_movers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k best and k worst tickers by rounded mean return (a ticker may be on both sides)."""
     return ops.top_bottom_movers(ops.top_movers(gold_all_snapshots(spark, data_dir)), k)
 
 
 def ordered_preview(spark: SparkSession, data_dir: str, n: int = 5, ticker: str | None = None) -> DataFrame:
+    """The first n Gold rows in ticker and date order, optionally for one ticker."""
     return ops.ordered_preview(gold_all_snapshots(spark, data_dir), n, ticker)
 
 
 def recent_performance(
     spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, days: int = 30
 ) -> DataFrame:
+    """Gold rows dated on or after as_of minus days (default: today, 30), values from full history."""
     return ops.recent_performance(gold_all_snapshots(spark, data_dir), as_of, days)
 
 
 def recent_trading_days(
     spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, n: int = 30
 ) -> DataFrame:
+    """Per ticker, the n latest Gold rows up to as_of, counted in rows rather than calendar days."""
     return ops.recent_trading_days(gold_all_snapshots(spark, data_dir), as_of, n)
 
 
@@ -217,18 +223,22 @@ def ticker_recent_slice(
 def recent_top_movers(
     spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, days: int = 30
 ) -> DataFrame:
+    """top_movers computed over each ticker's recent Gold rows only."""
     return ops.recent_top_movers(gold_all_snapshots(spark, data_dir), as_of, days)
 
 
 def trend_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bullish or Bearish per ticker from the all-time-maximum moving averages."""
     return ops.trend_signal(ops.latest_metrics(gold_all_snapshots(spark, data_dir)))
 
 
 def trend_signal_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bullish or Bearish per ticker from the moving averages of its newest Gold row."""
     return ops.trend_signal(ops.latest_snapshot(gold_all_snapshots(spark, data_dir)))
 
 
 def signal_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers whose signal differs between the all-time-maximum and the newest-row readings."""
     return ops.signal_disagreement(gold_all_snapshots(spark, data_dir))
 
 
@@ -239,6 +249,7 @@ def negative_volume_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows per ticker, to verify a load."""
     return silver_all_snapshots(spark, data_dir).groupBy("ticker").agg(F.count(F.lit(1)).alias("rows_count"))
 
 
@@ -252,6 +263,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_for_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold shaped for a warehouse load: upper-case column names and ISO date text."""
     from marketlake.operators.publishing import prepare_for_warehouse as shape
 
     return shape(gold_all_snapshots(spark, data_dir))
