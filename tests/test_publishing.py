@@ -88,3 +88,13 @@ def test_merge_that_empties_a_bucket_removes_its_rows(spark):
         refresh_gold(spark, f"{warehouse}/silver", f"{warehouse}/gold", batch.select("ticker").distinct(), buckets)
     assert read_layer(spark, f"{warehouse}/silver", SILVER_COLUMNS, SILVER_SCHEMA).count() == 0
     assert read_layer(spark, f"{warehouse}/gold", GOLD_COLUMNS, GOLD_SCHEMA).count() == 0
+
+
+def test_catch_up_merge_equals_one_at_a_time(spark, odd_dir):
+    from marketlake.operators.merging import read_layer
+    from marketlake.schemas import GOLD_COLUMNS, GOLD_SCHEMA
+
+    warehouse = tempfile.mkdtemp(prefix="wh-")
+    publishing.merge_snapshots_in_order(spark, odd_dir, warehouse, catch_up=True)
+    gold = read_layer(spark, f"{warehouse}/gold", GOLD_COLUMNS, GOLD_SCHEMA)
+    assert sorted(gold.collect()) == sorted(layers.gold_all_snapshots(spark, odd_dir).collect())
