@@ -66,3 +66,19 @@ def test_ingest_is_exactly_once_across_restarts(spark):
     got = spark.read.parquet(table)
     assert got.count() == len(lines)
     assert sorted(got.collect()) == sorted(type_bronze(raw_frame(spark, lines)).collect())
+
+
+def test_replayed_batches_change_nothing(spark):
+    from marketlake.streaming.upserts import upsert_batch
+
+    lines = feed_lines()
+    warehouse = tempfile.mkdtemp(prefix="wh-")
+    batches = [raw_frame(spark, [x for x in lines if x[1] == snap]) for snap in SNAP]
+    # Apply out of order, replaying a batch as a restart after a failed commit would.
+    for batch in (batches[1], batches[0], batches[3], batches[0], batches[2], batches[3]):
+        upsert_batch(spark, warehouse, batch, with_gold=True)
+    silver = read_layer(spark, f"{warehouse}/silver", SILVER_COLUMNS, SILVER_SCHEMA)
+    expected = clean_lines(type_bronze(raw_frame(spark, lines)))
+    assert sorted(silver.collect()) == sorted(expected.collect())
+    gold = read_layer(spark, f"{warehouse}/gold", GOLD_COLUMNS, GOLD_SCHEMA)
+    assert sorted(gold.collect()) == sorted(gold_metrics(expected).collect())
