@@ -75,3 +75,12 @@ def test_full_refresh_replaces_rows_for_folders_and_catalog_tables(spark):
     sinks.full_refresh(spark.range(1), "table:published_numbers")
     assert sinks.scan_published(spark, "table:published_numbers").count() == 1
     spark.sql("DROP TABLE published_numbers")
+
+
+def test_full_refresh_truncates_and_reloads_a_database_table(spark, tmp_path):
+    # An embedded, in-process database: no server and no port.
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    options = {"dbtable": "PUBLISHED", "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    sinks.full_refresh(spark.range(5).selectExpr("CAST(id AS INT) AS ID"), url, **options)
+    sinks.full_refresh(spark.range(2).selectExpr("CAST(id AS INT) AS ID"), url, **options)
+    assert sorted(r[0] for r in sinks.scan_published(spark, url, **options).collect()) == [0, 1]
