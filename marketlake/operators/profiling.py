@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import local_date, utc_date, utc_offset_label
 from marketlake.functions.numbers import is_missing
+from marketlake.functions.scans import previous_values, running_aggregate
 from marketlake.operators.cleaning import (
     REASON_NULL,
+    keep_newest_line,
     REASON_PRICE,
     REASON_RANGE,
     REASON_SUPERSEDED,
@@ -178,40 +180,34 @@ def ticker_coverage(silver: DataFrame, raw: DataFrame) -> DataFrame:
 def snapshot_revisions(typed: DataFrame) -> DataFrame:
     """Bars whose close changed from the previous snapshot that carried them.
 
-    Both windows partition by keys that contain (ticker, date), so one shuffle
-    on (ticker, date) serves them.
+    A bar's version in a snapshot is its newest line there (a limited ranking).
+    The previous version comes from a distributed previous-value scan over the
+    snapshots of each (ticker, date), so a bar carried by a great many
+    snapshots is still spread over many tasks.
     """
     dated = typed.where(F.col("date").isNotNull())
-    last_in_snapshot = Window.partitionBy("ticker", "date", "snapshot").orderBy(F.col("_seq").desc())
-    versions = (
-        dated.withColumn("_r", F.row_number().over(last_in_snapshot))
-        .where("_r = 1")
-        .select("ticker", "date", "snapshot", "close")
+    versions = keep_newest_line(dated, ("ticker", "date", "snapshot"), ("_seq",)).select(
+        "ticker", "date", "snapshot", "close"
     )
-    by_snapshot = Window.partitionBy("ticker", "date").orderBy("snapshot")
-    chained = versions.select(
-        "ticker",
-        "date",
-        "snapshot",
-        F.lag("snapshot").over(by_snapshot).alias("previous_snapshot"),
-        F.lag("close").over(by_snapshot).alias("previous_close"),
-        "close",
+    chained = previous_values(versions, ["ticker", "date"], ["snapshot"], ["snapshot", "close"])
+    changed = chained.where(
+        F.col("previous_snapshot").isNotNull() & ~F.col("close").eqNullSafe(F.col("previous_close"))
     )
-    return chained.where(F.col("previous_snapshot").isNotNull() & ~F.col("close").eqNullSafe(F.col("previous_close")))
+    return changed.select("ticker", "date", "snapshot", "previous_snapshot", "previous_close", "close")
 
 
 def backfilled_bars(typed: DataFrame) -> DataFrame:
     """Snapshots that brought dates older than everything earlier snapshots had for a ticker.
 
-    The running minimum is taken over a small (ticker, snapshot) summary, then
-    joined back to the distinct (ticker, snapshot, date) keys on (ticker, snapshot).
+    The least date of each ticker's earlier snapshots is a running minimum over
+    a (ticker, snapshot) summary, computed as a distributed scan so a ticker
+    fetched by every run is not one task; the late dates are then counted by
+    joining back on (ticker, snapshot).
     """
     keys = typed.where(F.col("date").isNotNull()).select("ticker", "snapshot", "date").distinct()
     per_snapshot = keys.groupBy("ticker", "snapshot").agg(F.min("date").alias("_least"))
-    earlier = Window.partitionBy("ticker").orderBy("snapshot").rowsBetween(Window.unboundedPreceding, -1)
-    history = per_snapshot.withColumn("_history_least", F.min("_least").over(earlier)).where(
-        F.col("_history_least").isNotNull() & (F.col("_least") < F.col("_history_least"))
-    )
+    history = running_aggregate(per_snapshot, ["ticker"], ["snapshot"], "_least", "min", "_history_least", inclusive=False)
+    history = history.where(F.col("_history_least").isNotNull() & (F.col("_least") < F.col("_history_least")))
     late = keys.join(history.select("ticker", "snapshot", "_history_least"), ["ticker", "snapshot"]).where(
         F.col("date") < F.col("_history_least")
     )
