@@ -3,7 +3,7 @@
 The order matters and is kept on purpose: deduplication runs before validation,
 so a ticker-day whose newest line is bad disappears even if an older line was
 good. ``rejection_reason`` labels every line with the first rule that removes it,
-which gives the audit, the quarantine and Silver from one pass over the data.
+so the audit, the quarantine and Silver all come from the same labelling.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.numbers import is_positive
+from marketlake.functions.numbers import is_missing, is_positive
 from marketlake.schemas import CORPORATE_ACTION_COLUMNS, CRITICAL_COLUMNS, PRICE_COLUMNS, SILVER_COLUMNS
 
 KEY = ("ticker", "date")
@@ -47,8 +47,6 @@ def _type_of(df: DataFrame, name: str):
 
 
 def _has_critical_gap(df: DataFrame, columns: Sequence[str] = CRITICAL_COLUMNS) -> Column:
-    from marketlake.functions.numbers import is_missing
-
     gaps = [is_missing(F.col(c), _type_of(df, c)) for c in columns]
     out = gaps[0]
     for gap in gaps[1:]:
