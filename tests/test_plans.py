@@ -29,3 +29,26 @@ def test_reports_stay_in_the_jvm(spark, sf_small):
     for df in (reports.latest_metrics(spark, sf_small), reports.signal_disagreement(spark, sf_small)):
         text = plan_text(df)
         assert "Python" not in text
+
+
+def test_no_job_outside_fetching_and_inference_runs_python(spark, sf_small):
+    import inspect
+
+    from marketlake.plans import profiles, prompts
+
+    python_nodes = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonMapInArrow")
+    checked = 0
+    for module in (layers, reports, profiles, prompts):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] != ["spark", "data_dir"]:
+                continue
+            result = fn(spark, sf_small)
+            if not hasattr(result, "_jdf"):
+                continue
+            text = plan_text(result)
+            assert not any(node in text for node in python_nodes), name
+            checked += 1
+    assert checked >= 45
