@@ -260,3 +260,33 @@ def stale_tickers(silver: DataFrame, days: int = 5) -> DataFrame:
     joined = per_ticker.join(F.broadcast(newest), "_k")
     lag = F.datediff(F.col("feed_last_date"), F.col("last_date"))
     return joined.select("ticker", "last_date", "feed_last_date", lag.alias("lag_days")).where(F.col("lag_days") > days)
+
+
+def snapshot_coverage_gaps(typed: DataFrame) -> DataFrame:
+    """Dates a ticker's previous snapshot carried, inside both snapshots' date range, that a snapshot lacks.
+
+    Each (ticker, snapshot) is paired with the ticker's previous snapshot by a
+    distributed previous-value scan; the previous snapshot's dates are relabelled
+    to their successor and anti-joined with the successor's own dates, so every
+    date is compared once and no snapshot pairs are formed.
+    """
+    keys = typed.where(F.col("date").isNotNull()).select("ticker", "snapshot", "date").distinct()
+    spans = keys.groupBy("ticker", "snapshot").agg(F.min("date").alias("_from"), F.max("date").alias("_to"))
+    paired = previous_values(spans, ["ticker"], ["snapshot"], ["snapshot", "_from", "_to"], prefix="_prev")
+    paired = paired.where(F.col("_prevsnapshot").isNotNull()).select(
+        "ticker",
+        "snapshot",
+        F.col("_prevsnapshot").alias("previous_snapshot"),
+        F.greatest("_from", "_prev_from").alias("_lo"),
+        F.least("_to", "_prev_to").alias("_hi"),
+    )
+    carried_before = keys.join(
+        paired.withColumnRenamed("snapshot", "_next").withColumnRenamed("previous_snapshot", "snapshot"),
+        ["ticker", "snapshot"],
+    ).where(F.col("date").between(F.col("_lo"), F.col("_hi")))
+    lost = carried_before.select(
+        "ticker", F.col("_next").alias("snapshot"), F.col("snapshot").alias("previous_snapshot"), "date"
+    ).join(keys, ["ticker", "snapshot", "date"], "left_anti")
+    return lost.groupBy("ticker", "snapshot", "previous_snapshot").agg(
+        F.count(F.lit(1)).alias("lost_dates"), F.min("date").alias("first_lost")
+    )

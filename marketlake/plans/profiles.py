@@ -172,6 +172,28 @@ SELECT ticker, last_date, feed_last_date, CAST(feed_last_date - last_date AS INT
 """
 
 
+SNAPSHOT_COVERAGE_GAPS_SQL = f"""
+WITH k AS (SELECT DISTINCT ticker, snapshot, date FROM ({TYPED}) WHERE date IS NOT NULL),
+s AS (
+  SELECT ticker, snapshot, min(date) AS lo, max(date) AS hi,
+    lag(snapshot) OVER (PARTITION BY ticker ORDER BY snapshot) AS previous_snapshot,
+    lag(min(date)) OVER (PARTITION BY ticker ORDER BY snapshot) AS prev_lo,
+    lag(max(date)) OVER (PARTITION BY ticker ORDER BY snapshot) AS prev_hi
+  FROM k GROUP BY ticker, snapshot
+)
+SELECT s.ticker, s.snapshot, s.previous_snapshot, count(*) AS lost_dates, min(p.date) AS first_lost
+FROM s JOIN k p ON p.ticker = s.ticker AND p.snapshot = s.previous_snapshot
+WHERE p.date BETWEEN greatest(s.lo, s.prev_lo) AND least(s.hi, s.prev_hi)
+  AND NOT EXISTS (SELECT 1 FROM k c WHERE c.ticker = s.ticker AND c.snapshot = s.snapshot AND c.date = p.date)
+GROUP BY s.ticker, s.snapshot, s.previous_snapshot
+"""
+
+
+def snapshot_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and snapshot: dates its previous snapshot carried in their common range that it lacks."""
+    return ops.snapshot_coverage_gaps(bronze_typed(spark, data_dir))
+
+
 def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot and reason, the lines kept out of Silver: feed quality over time."""
     return ops.quarantine_by_reason(labelled_lines(spark, data_dir))
