@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.storage import saved
-from marketlake.llm.tokens import WordEncoder, tokenizer_path
+from marketlake.llm.tokens import shared_encoder, tokenizer_path
 
 CAPACITY = 4096
 ID_BYTES = 4
@@ -188,8 +188,9 @@ def token_pieces(docs: DataFrame, tokenizer: str | None, capacity: int, doc_id:
     location = tokenizer_path(tokenizer)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, seen, task = WordEncoder(location), Counter(), TaskContext.get().partitionId()
-        for batch in batches:
+        encoder, seen, task = shared_encoder(location), Counter(), TaskContext.get().partitionId()
+        # In small parts, so that the ids of a whole batch never pile up.
+        for batch in (whole.iloc[k : k + 500] for whole in batches for k in range(0, len(whole), 500)):
             rows = []
             for number, ids in zip(batch["doc_id"].astype("Int64"), encoder.encode(batch["text"])):
                 for piece, at in enumerate(range(0, len(ids), capacity * ID_BYTES)):

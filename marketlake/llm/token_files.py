@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.storage import saved
-from marketlake.llm.tokens import WordEncoder, tokenizer_path
+from marketlake.llm.tokens import shared_encoder, tokenizer_path
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20  # a chunk is closed once it has this many ids
@@ -63,7 +63,7 @@ def write_token_files(
     location = tokenizer_path(tokenizer)
 
     def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, chunk = WordEncoder(location), 0
+        encoder, chunk = shared_encoder(location), 0
         doc_ids, parts, file = [], [], 0
 
         def close() -> pd.DataFrame:

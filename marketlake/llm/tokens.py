@@ -1,18 +1,22 @@
-"""Encode texts with a word-based tokenizer file, each distinct word once per task."""
+"""Encode texts with a word-based tokenizer file, each distinct word once per worker."""
 
 from __future__ import annotations
 
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 
 END_ID = 1  # closes every document
 TOKENIZER_FILE = "word_bpe_49k.json"
-_LONGEST_CACHED = 40
-_MOST_CACHED = 1_000_000
+_LONGEST_KEPT = 40
+_MOST_KEPT = 100_000  # words in each of two generations
 _NEW_LINES = re.compile(r"[\n\t\r]")
+#: Latin letters of one code point each, then ASCII punctuation without apostrophe and underscore.
+_PLAIN_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+)([!-&(-/:-@\[-^`{-~]*)")
+_PROBE = "The Quick, brown fox: it's 'quoted'... Twice, (12 times) ÉTUDE über\nstraße.\tEnd. a.b ,c !?."
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -20,12 +24,26 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+class _Spelling(dict):
+    """How the tokenizer spells a character before its model sees it, asked once each."""
+
+    def __init__(self, pre_tokenizer) -> None:
+        super().__init__()
+        self._pre_tokenizer = pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        spelled = self[code] = "".join(part for part, _ in self._pre_tokenizer.pre_tokenize_str(chr(code)))
+        return spelled
+
+
 class WordEncoder:
     """Encodes texts to packed little-endian 32-bit ids.
 
-    The tokenizer never merges across white space, so a text's ids are those of its
-    words in turn. Words repeat far more than texts do: known ones come from a cache
-    that is emptied when it has grown to a fixed number of words.
+    Needs a tokenizer that ignores case and never merges across white space or between
+    letters and punctuation; others are refused. The ids of a text are then those of its
+    words in turn. Words repeat far more than texts do, so known ones are kept, in two
+    generations: when the younger is full it becomes the older, and words that are still
+    used move back.
     """
 
     def __init__(self, path: str) -> None:
@@ -33,23 +51,71 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids: dict[str, bytes] = {"": b""}
+        self._model = self._tokenizer.model
+        self._young: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {}
+        self._spelling = _Spelling(self._tokenizer.pre_tokenizer)
+        if next(self.encode([_PROBE]))[:-4] != self._whole([_PROBE])[0]:
+            raise ValueError(f"{path} is not a case-insensitive word tokenizer")
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+
+    def _letters(self, word: str) -> bytes:
+        """Ids of a word of Latin letters, which the model takes in its own spelling."""
+        return np.array([token.id for token in self._model.tokenize(word.translate(self._spelling))], dtype="<u4").tobytes()
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words that are not among the young; those that are too long to keep are returned."""
+        young, old, others = self._young, self._old, []
+        for word in words:
+            ids = old.get(word)
+            if ids is None:
+                parts = _PLAIN_WORD.fullmatch(word) if len(word) <= _LONGEST_KEPT else None
+                if parts is None:
+                    others.append(word)
+                    continue
+                stem, marks = parts[1].lower(), parts[2]
+                ids = young.get(stem) or old.get(stem)
+                if ids is None:
+                    ids = young[stem] = self._letters(stem)
+                if marks:
+                    if marks not in self._marks:
+                        self._marks[marks] = self._whole([marks])[0]
+                    ids += self._marks[marks]
+            young[word] = ids
+        found = dict(zip(others, self._whole(others)))
+        young.update((word, ids) for word, ids in found.items() if len(word) <= _LONGEST_KEPT)
+        return {word: ids for word, ids in found.items() if len(word) > _LONGEST_KEPT}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, closed by ``END_ID``; a null text is an empty one."""
         end = np.array([END_ID], dtype="<u4").tobytes()
-        for text in texts:
-            words = _NEW_LINES.sub(" ", text or "").split(" ")
-            new = [word for word in dict.fromkeys(words) if word not in self._ids]
-            if len(self._ids) > _MOST_CACHED:
-                self._ids = {"": b""}
-                new = list(dict.fromkeys(words))
-            ids = self._ids
-            if new:
-                encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                fresh = {word: np.array(e.ids, dtype="<u4").tobytes() for word, e in zip(new, encoded)}
-                ids.update((word, packed) for word, packed in fresh.items() if len(word) <= _LONGEST_CACHED)
-                if len(fresh) and max(map(len, fresh)) > _LONGEST_CACHED:
-                    yield b"".join([packed if (packed := ids.get(word)) is not None else fresh[word] for word in words]) + end
-                    continue
-            yield b"".join(map(ids.__getitem__, words)) + end
+        for group in batched(texts, 64):
+            if len(self._marks) > _MOST_KEPT:
+                self._marks = {}
+            if len(self._young) > _MOST_KEPT:
+                self._young, self._old = {}, self._young
+            split = [_NEW_LINES.sub(" ", text or "").split(" ") for text in group]
+            long = self._learn(set().union(*split).difference(self._young))
+            self._young.update(long)
+            packed = [b"".join(map(self._young.__getitem__, words)) + end for words in split]
+            for word in long:
+                del self._young[word]
+            yield from packed
+
+
+def shared_encoder(path: str) -> WordEncoder:
+    """The worker process's encoder for this file, so that tasks share what it has learned.
+
+    Functions reach the workers by value and lose their own module's state after each
+    task; the tokenizer library's module stays.
+    """
+    import tokenizers
+
+    encoders = vars(tokenizers).setdefault("_shared_word_encoders", {})
+    if path not in encoders:
+        encoders[path] = WordEncoder(path)
+    return encoders[path]
