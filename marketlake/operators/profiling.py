@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import local_date, utc_date, utc_offset_label
 from marketlake.functions.numbers import is_missing
-from marketlake.functions.scans import previous_values, running_aggregate
 from marketlake.operators.cleaning import (
     REASON_NULL,
     keep_newest_line,
@@ -181,15 +180,15 @@ def snapshot_revisions(typed: DataFrame) -> DataFrame:
     """Bars whose close changed from the previous snapshot that carried them.
 
     A bar's version in a snapshot is its newest line there (a limited ranking).
-    The previous version comes from a distributed previous-value scan over the
-    snapshots of each (ticker, date), so a bar carried by a great many
-    snapshots is still spread over many tasks.
+    The previous one comes from a window over each (ticker, date), which holds at
+    most one row per snapshot.
     """
     dated = typed.where(F.col("date").isNotNull())
     versions = keep_newest_line(dated, ("ticker", "date", "snapshot"), ("_seq",)).select(
         "ticker", "date", "snapshot", "close"
     )
-    chained = previous_values(versions, ["ticker", "date"], ["snapshot"], ["snapshot", "close"])
+    in_order = Window.partitionBy("ticker", "date").orderBy("snapshot")
+    chained = versions.withColumns({f"previous_{c}": F.lag(c).over(in_order) for c in ("snapshot", "close")})
     changed = chained.where(
         F.col("previous_snapshot").isNotNull() & ~F.col("close").eqNullSafe(F.col("previous_close"))
     )
@@ -199,19 +198,22 @@ def snapshot_revisions(typed: DataFrame) -> DataFrame:
 def backfilled_bars(typed: DataFrame) -> DataFrame:
     """Snapshots that brought dates older than everything earlier snapshots had for a ticker.
 
-    The least date of each ticker's earlier snapshots is a running minimum over
-    a (ticker, snapshot) summary, computed as a distributed scan so a ticker
-    fetched by every run is not one task; the late dates are then counted by
-    joining back on (ticker, snapshot).
+    The least date of each ticker's earlier snapshots is a running minimum over a
+    (ticker, snapshot) summary: one row per snapshot that carried the ticker. Only
+    the lines older than it, which are few, are made distinct and counted.
     """
-    keys = typed.where(F.col("date").isNotNull()).select("ticker", "snapshot", "date").distinct()
-    per_snapshot = keys.groupBy("ticker", "snapshot").agg(F.min("date").alias("_least"))
-    history = running_aggregate(per_snapshot, ["ticker"], ["snapshot"], "_least", "min", "_history_least", inclusive=False)
-    history = history.where(F.col("_history_least").isNotNull() & (F.col("_least") < F.col("_history_least")))
-    late = keys.join(history.select("ticker", "snapshot", "_history_least"), ["ticker", "snapshot"]).where(
+    dated = typed.where(F.col("date").isNotNull()).select("ticker", "snapshot", "date")
+    earlier = Window.partitionBy("ticker").orderBy("snapshot").rowsBetween(Window.unboundedPreceding, -1)
+    history = (
+        dated.groupBy("ticker", "snapshot")
+        .agg(F.min("date").alias("_least"))
+        .withColumn("_history_least", F.min("_least").over(earlier))
+        .where(F.col("_least") < F.col("_history_least"))
+    )
+    late = dated.join(history.select("ticker", "snapshot", "_history_least"), ["ticker", "snapshot"]).where(
         F.col("date") < F.col("_history_least")
     )
-    return late.groupBy("ticker", "snapshot").agg(
+    return late.distinct().groupBy("ticker", "snapshot").agg(
         F.count(F.lit(1)).alias("late_dates"), F.min("date").alias("earliest")
     )
 
@@ -266,13 +268,14 @@ def snapshot_coverage_gaps(typed: DataFrame) -> DataFrame:
     """Dates a ticker's previous snapshot carried, inside both snapshots' date range, that a snapshot lacks.
 
     Each (ticker, snapshot) is paired with the ticker's previous snapshot by a
-    distributed previous-value scan; the previous snapshot's dates are relabelled
+    window over one row per snapshot; the previous snapshot's dates are relabelled
     to their successor and anti-joined with the successor's own dates, so every
     date is compared once and no snapshot pairs are formed.
     """
     keys = typed.where(F.col("date").isNotNull()).select("ticker", "snapshot", "date").distinct()
     spans = keys.groupBy("ticker", "snapshot").agg(F.min("date").alias("_from"), F.max("date").alias("_to"))
-    paired = previous_values(spans, ["ticker"], ["snapshot"], ["snapshot", "_from", "_to"], prefix="_prev")
+    in_order = Window.partitionBy("ticker").orderBy("snapshot")
+    paired = spans.withColumns({f"_prev{c}": F.lag(c).over(in_order) for c in ("snapshot", "_from", "_to")})
     paired = paired.where(F.col("_prevsnapshot").isNotNull()).select(
         "ticker",
         "snapshot",

@@ -18,26 +18,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.operators.merging import merge_newest_lines, refresh_gold, silver_from_newest_lines
+from marketlake.operators.merging import upsert_lines
 from marketlake.operators.typing import type_bronze
 from marketlake.streaming.ingest import landed_lines_stream
 
 
-def layer_paths(warehouse: str) -> dict[str, str]:
-    root = warehouse.rstrip("/")
-    return {"state": f"{root}/newest_lines", "silver": f"{root}/silver", "gold": f"{root}/gold"}
-
-
 def upsert_batch(spark: SparkSession, warehouse: str, batch: DataFrame, with_gold: bool) -> None:
-    """Apply one batch of landed lines to the newest-line state, Silver and Gold."""
-    paths = layer_paths(warehouse)
-    typed = type_bronze(batch)
-    buckets = merge_newest_lines(spark, paths["state"], typed)
-    if not buckets:
-        return
-    silver_from_newest_lines(spark, paths["state"], paths["silver"], buckets)
-    if with_gold:
-        refresh_gold(spark, paths["silver"], paths["gold"], typed.select("ticker").distinct(), buckets)
+    """Apply one batch of landed lines; it is read once and kept until the batch is done."""
+    typed = type_bronze(batch).persist()
+    try:
+        upsert_lines(spark, warehouse, typed, with_gold)
+    finally:
+        typed.unpersist()
 
 
 def start_upserts(

@@ -30,49 +30,29 @@ def keys(df):
     return sorted((r["ticker"], r["date"]) for r in df.collect())
 
 
-def three_rows(**changes):
-    """The classic three-row frame: an exact duplicate AAPL row and one MSFT row."""
-    base = [
-        raw_line(0, "AAPL", "2026-01-02", 185.0, 187.0, 183.0, 186.0, 1000000.0),
-        raw_line(1, "AAPL", "2026-01-02", 185.0, 187.0, 183.0, 186.0, 1000000.0),
-        raw_line(2, "MSFT", "2026-01-02", 300.0, 305.0, 298.0, 302.0, 500000.0),
-    ]
-    if changes:
-        row = list(base[0])
-        names = ["_seq", "snapshot", "date", "open", "high", "low", "close", "volume", "dividends", "stock_splits", "capital_gains", "ticker", "ingested_at"]
-        for k, v in changes.items():
-            row[names.index(k)] = v
-        base[0] = tuple(row)
-    return base
-
-
-def test_dedup_keeps_the_last_line(spark):
-    typed = type_bronze(raw_frame(spark, three_rows()))
-    out = keep_newest_line(typed, ("ticker", "date"), ("_seq",))
-    assert sorted(r["_seq"] for r in out.collect()) == [1, 2]
-
-
-def test_null_close_row_is_dropped(spark):
-    typed = type_bronze(raw_frame(spark, three_rows(close=None)))
-    assert sorted(r["_seq"] for r in drop_critical_nulls(typed).collect()) == [1, 2]
-
-
-def test_negative_price_row_is_dropped(spark):
-    typed = type_bronze(raw_frame(spark, three_rows(close=-5.0)))
-    out = filter_high_ge_low(filter_positive_prices(typed)).collect()
-    assert sorted(r["_seq"] for r in out) == [1, 2]
-
-
-def test_high_below_low_row_is_dropped(spark):
-    typed = type_bronze(raw_frame(spark, three_rows(high=100.0, low=200.0)))
-    out = filter_high_ge_low(filter_positive_prices(typed)).collect()
-    assert sorted(r["_seq"] for r in out) == [1, 2]
-
-
-def test_silver_column_order(spark):
-    typed = type_bronze(raw_frame(spark, three_rows()))
-    assert select_silver_columns(fill_corporate_actions(typed)).columns == SILVER_COLUMNS
-    assert silver_of(spark, three_rows()).columns == SILVER_COLUMNS
+NAN = float("nan")
+#: One bar per ticker: what is odd about it, and whether Silver takes it.
+TAPE = {
+    "PLAIN": ({}, True),
+    "FLAT": ({"open_": 4.0, "high": 4.0, "low": 4.0, "close": 4.0}, True),
+    "SOLD": ({"volume": -20.0}, True),
+    "IDLE": ({"volume": 0.0, "dividends": None, "stock_splits": NAN}, True),
+    "UNSEEN": ({"volume": None}, False),
+    "BLANK": ({"close": NAN}, False),
+    "UNDATED": ({"date": None}, False),
+    "FREE": ({"open_": 0.0}, False),
+    "OWED": ({"low": -0.5}, False),
+    "CROSSED": ({"high": 8.9}, False),
+}
+
+
+def test_which_bars_of_a_tape_reach_silver(spark):
+    lines = [raw_line(k, ticker, **odd) for k, (ticker, (odd, _)) in enumerate(TAPE.items())]
+    silver = silver_of(spark, lines)
+    assert silver.columns == SILVER_COLUMNS
+    rows = {r["ticker"]: r for r in silver.collect()}
+    assert set(rows) == {ticker for ticker, (_, kept) in TAPE.items() if kept}
+    assert (rows["IDLE"]["dividends"], rows["IDLE"]["stock_splits"], rows["SOLD"]["volume"]) == (0.0, 0.0, -20)
 
 
 def test_higher_line_id_wins_a_duplicate_key(spark):

@@ -75,7 +75,7 @@ def test_refresh_fails_when_no_ticker_returned_bars(spark, sf_small, tmp_path):
 
 
 def test_merge_that_empties_a_bucket_removes_its_rows(spark):
-    from marketlake.operators.merging import merge_snapshot, read_layer, refresh_gold
+    from marketlake.operators.merging import read_layer, upsert_lines
     from marketlake.operators.typing import type_bronze
     from marketlake.schemas import GOLD_COLUMNS, GOLD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
     from tests.rows import raw_frame, raw_line
@@ -84,8 +84,7 @@ def test_merge_that_empties_a_bucket_removes_its_rows(spark):
     first = type_bronze(raw_frame(spark, [raw_line(1, "ONLY", close=10.0, snapshot="raw/2026-01-03_00-00-00.csv")]))
     second = type_bronze(raw_frame(spark, [raw_line(2, "ONLY", close=None, snapshot="raw/2026-01-04_00-00-00.csv")]))
     for batch in (first, second):
-        buckets = merge_snapshot(spark, f"{warehouse}/silver", batch)
-        refresh_gold(spark, f"{warehouse}/silver", f"{warehouse}/gold", batch.select("ticker").distinct(), buckets)
+        upsert_lines(spark, warehouse, batch, with_gold=True)
     assert read_layer(spark, f"{warehouse}/silver", SILVER_COLUMNS, SILVER_SCHEMA).count() == 0
     assert read_layer(spark, f"{warehouse}/gold", GOLD_COLUMNS, GOLD_SCHEMA).count() == 0
 
@@ -98,3 +97,37 @@ def test_catch_up_merge_equals_one_at_a_time(spark, odd_dir):
     publishing.merge_snapshots_in_order(spark, odd_dir, warehouse, catch_up=True)
     gold = read_layer(spark, f"{warehouse}/gold", GOLD_COLUMNS, GOLD_SCHEMA)
     assert sorted(gold.collect()) == sorted(layers.gold_all_snapshots(spark, odd_dir).collect())
+
+
+def test_late_snapshots_and_silver_only_runs_leave_the_right_tables(spark, tmp_path):
+    from tests.rows import raw_frame, raw_line
+
+    january = [f"raw/2026-01-{day:02}_00-00-00.csv" for day in (3, 4, 5)]
+    lines = [
+        raw_line(1, "AAA", close=10.1, snapshot=january[0]),
+        raw_line(2, "AAA", date="2026-01-01", snapshot=january[0]),
+        raw_line(3, "AAA", close=10.2, snapshot=january[1]),
+        raw_line(4, "BBB", close=10.3, snapshot=january[2]),
+    ]
+    warehouse = str(tmp_path / "wh")
+    raw_frame(spark, [lines[2], lines[3]]).write.parquet(str(tmp_path / "early" / "bar_feed.parquet"))
+    raw_frame(spark, lines).write.parquet(str(tmp_path / "late" / "bar_feed.parquet"))
+    publishing.silver_incremental_merge(spark, str(tmp_path / "early"), warehouse)
+    silver = publishing.silver_incremental_merge(spark, str(tmp_path / "late"), warehouse)
+    want = {("AAA", 1, 10.5), ("AAA", 2, 10.2), ("BBB", 2, 10.3)}
+    assert {(r.ticker, r.date.day, r.close) for r in silver.collect()} == want
+    gold = publishing.gold_incremental_refresh(spark, str(tmp_path / "late"), warehouse)
+    assert {(r.ticker, r.date.day, r.close) for r in gold.collect()} == want
+    plain = spark.read.parquet(f"{warehouse}/silver").drop("bucket")
+    assert plain.count() == 3 and spark.read.parquet(f"{warehouse}/gold").count() == 3
+
+
+def test_refresh_publishes_its_own_run(spark, sf_small, tmp_path):
+    from marketlake.sources.snapshots import land_snapshots
+    from tests.rows import raw_frame, raw_line
+
+    root = str(tmp_path / "land")
+    land_snapshots(raw_frame(spark, [raw_line(1, snapshot="raw/2999-01-01_00-00-00.csv")]), root)
+    newest = spark.read.parquet(f"{sf_small}/fetch_runs.parquet").orderBy(F.col("started_at").desc()).first()
+    row = publishing.refresh_end_to_end(spark, sf_small, root, str(tmp_path / "wh")).first()
+    assert row["snapshot"] == newest["snapshot"] and row["rows_ingested"] > 1
