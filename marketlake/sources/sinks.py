@@ -20,7 +20,7 @@ def full_refresh(df: DataFrame, target: str, **options: str) -> None:
     if target.startswith("table:"):
         name = target[len("table:"):]
         if spark.catalog.tableExists(name):
-            df.write.insertInto(name, overwrite=True)
+            df.select(spark.table(name).columns).write.insertInto(name, overwrite=True)
         else:
             df.write.mode("overwrite").saveAsTable(name)
     elif target.startswith("jdbc:"):
