@@ -62,7 +62,7 @@ def noisy_or(scores: np.ndarray) -> float:
     return float(-np.expm1(np.log1p(-np.minimum(scores, 1 - 1e-12)).sum()))
 
 
-def fit_toxicity(texts: list[str | None], labels: np.ndarray, rounds: int = 80, decay: float = 1e-4) -> ToxicityModel:
+def fit_toxicity(texts: list[str | None], labels: np.ndarray, rounds: int = 150, decay: float = 1e-4) -> ToxicityModel:
     """Fit sentence weights to document labels by gradient steps on the noisy-or likelihood."""
     vocabulary: dict[str, int] = {}
     words, sentence_of, document_of = [], [], []
@@ -102,8 +102,8 @@ def fit_toxicity(texts: list[str | None], labels: np.ndarray, rounds: int = 80,
         bias_momentum = 0.9 * bias_momentum + 0.1 * pull.sum()
         bias_scale = 0.99 * bias_scale + 0.01 * pull.sum() ** 2
         fade, spread = 1 - 0.9**step, 1 - 0.99**step
-        weights += 0.1 * (momentum / fade) / (np.sqrt(scale / spread) + 1e-6)
-        bias += 0.1 * (bias_momentum / fade) / (np.sqrt(bias_scale / spread) + 1e-6)
+        weights += 0.05 * (momentum / fade) / (np.sqrt(scale / spread) + 1e-6)
+        bias += 0.05 * (bias_momentum / fade) / (np.sqrt(bias_scale / spread) + 1e-6)
     return ToxicityModel({text: float(weights[k]) for text, k in forms.items() if abs(weights[k]) > 1e-3}, float(bias))
 
 
