@@ -12,10 +12,12 @@ import numpy as np
 END_ID = 1  # closes every document
 TOKENIZER_FILE = "word_bpe_49k.json"
 _LONGEST_KEPT = 40
-_MOST_KEPT = 100_000  # words in each of two generations
+_MOST_KEPT = 200_000  # words in each of two generations
 _NEW_LINES = re.compile(r"[\n\t\r]")
-#: Latin letters of one code point each, then ASCII punctuation without apostrophe and underscore.
-_PLAIN_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+)([!-&(-/:-@\[-^`{-~]*)")
+#: Latin letters of one code point each.
+_LATIN = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+")
+#: ASCII punctuation without apostrophe and underscore.
+_MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^`{|}~'
 _PROBE = "The Quick, brown fox: it's 'quoted'... Twice, (12 times) ÉTUDE über\nstraße.\tEnd. a.b ,c !?."
 
 
@@ -49,13 +51,22 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._model = self._tokenizer.model
+        # The same model behind a plain split at blanks, for words that are spelled already.
+        self._speller = Tokenizer(self._tokenizer.model)
+        self._speller.pre_tokenizer = WhitespaceSplit()
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            raise ValueError(f"{path} does not mark the ends of words")
+        self._closing = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._closing[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self._young: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
         self._marks: dict[str, bytes] = {}
         self._spelling = _Spelling(self._tokenizer.pre_tokenizer)
+        self._spelling[ord(" ")] = " "
         if next(self.encode([_PROBE]))[:-4] != self._whole([_PROBE])[0]:
             raise ValueError(f"{path} is not a case-insensitive word tokenizer")
 
@@ -63,29 +74,42 @@ class WordEncoder:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
-    def _letters(self, word: str) -> bytes:
-        """Ids of a word of Latin letters, which the model takes in its own spelling."""
-        return np.array([token.id for token in self._model.tokenize(word.translate(self._spelling))], dtype="<u4").tobytes()
+    def _learn_stems(self, stems: list[str]) -> None:
+        """Learn lower-case words of Latin letters in one call; their last ids tell them apart."""
+        spelled = " ".join(stems).translate(self._spelling)
+        ids = np.array(self._speller.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, dtype="<u4")
+        packed, start = ids.tobytes(), 0
+        for stem, end in zip(stems, ((np.flatnonzero(self._closing[ids]) + 1) * ids.itemsize).tolist(), strict=True):
+            self._young[stem] = packed[start:end]
+            start = end
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of words that are not among the young; those that are too long to keep are returned."""
-        young, old, others = self._young, self._old, []
+        """Learn words that are not among the young; those that are too long to keep are returned."""
+        young, old, plain, others, stems = self._young, self._old, [], [], set()
         for word in words:
             ids = old.get(word)
-            if ids is None:
-                parts = _PLAIN_WORD.fullmatch(word) if len(word) <= _LONGEST_KEPT else None
-                if parts is None:
-                    others.append(word)
-                    continue
-                stem, marks = parts[1].lower(), parts[2]
-                ids = young.get(stem) or old.get(stem)
+            if ids is not None:
+                young[word] = ids
+                continue
+            stem = word.rstrip(_MARKS)
+            if len(word) > _LONGEST_KEPT or not stem.isalpha() or not (stem.isascii() or _LATIN.fullmatch(stem)):
+                others.append(word)
+                continue
+            small = stem.lower()
+            if small not in young:
+                ids = old.get(small)
                 if ids is None:
-                    ids = young[stem] = self._letters(stem)
-                if marks:
-                    if marks not in self._marks:
-                        self._marks[marks] = self._whole([marks])[0]
-                    ids += self._marks[marks]
-            young[word] = ids
+                    stems.add(small)
+                else:
+                    young[small] = ids
+            if small != word:
+                plain.append((word, small, word[len(stem) :]))
+        if stems:
+            self._learn_stems(list(stems))
+        for word, small, marks in plain:
+            if marks and marks not in self._marks:
+                self._marks[marks] = self._whole([marks])[0]
+            young[word] = young[small] + self._marks[marks] if marks else young[small]
         found = dict(zip(others, self._whole(others)))
         young.update((word, ids) for word, ids in found.items() if len(word) <= _LONGEST_KEPT)
         return {word: ids for word, ids in found.items() if len(word) > _LONGEST_KEPT}
