@@ -102,6 +102,21 @@ def rank_by_return(summary: DataFrame) -> DataFrame:
     return ranked.select("ticker", "avg_daily_return", "position")
 
 
+def summary_cards(gold: DataFrame, places: int = 3) -> DataFrame:
+    """One card per ticker: its newest row, rounded mean return, position by return and trend signal."""
+    cards = gold.groupBy("ticker").agg(
+        F.max("date").alias("latest_date"),
+        F.max_by("close", "date").alias("latest_close"),
+        F.max_by("daily_return_pct", "date").alias("latest_return"),
+        F.max_by("volatility_30", "date").alias("latest_volatility"),
+        F.avg("daily_return_pct").alias("_mean"),
+        trend_label(F.max_by("ma_7", "date"), F.max_by("ma_30", "date")).alias("signal"),
+    )
+    ranked = with_position(cards, [F.col("_mean").desc_nulls_last(), F.col("ticker").asc()])
+    latest = ["latest_date", "latest_close", "latest_return", "latest_volatility"]
+    return ranked.select("ticker", *latest, F.round("_mean", places).alias("avg_return"), "position", "signal")
+
+
 def top_bottom_movers(movers: DataFrame, k: int = 3) -> DataFrame:
     """The k best and k worst tickers by rounded mean return; a ticker may be on both sides.
 
