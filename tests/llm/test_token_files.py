@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from marketlake.llm.packing import pack_documents, plan_sequences
 from marketlake.llm.token_files import pack_planes, read_token_files, unpack_planes, write_token_files
-from marketlake.llm.tokens import tokenizer_path
+from marketlake.llm.tokens import WordEncoder, tokenizer_path
 
 LONG = " ".join(f"number{k} don't\tstop" for k in range(2500))
 ROWS = [(5, "Hello, World!\nIt's 2024."), (2, None), (9, LONG), (2, "two"), (None, "lost"), (7, "  é <|endoftext|> "), (11, "x" * 5000)]
@@ -24,6 +24,14 @@ def docs(spark):
     return spark.createDataFrame(ROWS, "doc_id long, text string").repartition(3)
 
 
+def test_known_and_new_words_encode_as_in_whole_texts():
+    characters = " ".join(chr(code) for code in range(33, 0x250))
+    texts = [characters, "Ångström!? ÅNGSTRÖM ß ẞ İ ı ŉ x_y don't 12ab ab12 ...", "e\u0301 \xa0a\x85b\x1fc", "É" * 41 + " " + "é" * 39 + "!", characters]
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    for text, ids in zip(texts, WordEncoder(tokenizer_path()).encode(texts), strict=True):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_planes_round_trip():
     for n in (0, 1, 65_536, 150_001):
         ids = np.random.default_rng(n).integers(0, 1 << 32, n, dtype="<u4").tobytes()
