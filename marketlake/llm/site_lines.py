@@ -2,7 +2,8 @@
 
 Menus, footers and licence lines are normal text on one page and noise over a whole
 site. For every site, the pages that contain a line are divided by all of its pages;
-lines above ``ratio`` are dropped from the pages of that site, and only there.
+lines above ``ratio`` are dropped from the pages of that site, and only there. Copies of
+a page count as one page: a text that is published often is no boilerplate.
 
 Lines travel as 16-byte digests and are counted before they are shuffled, so neither a
 site with a third of all pages nor a line on most pages lands in one task. A site can
@@ -35,9 +36,12 @@ def boilerplate_lines(
             lambda line: _digest(line),
         )
     )
+    distinct = pages.select("site", F.unhex(F.md5("text")).alias("page"), lines.alias("lines")).distinct()
     # A page counts itself once, under an empty digest, so one pass finds both counts.
     counted = (
-        pages.select("site", F.explode(F.concat(F.array(F.unhex(F.lit(""))), F.coalesce(lines, F.array()))).alias("line"))
+        distinct.select(
+            "site", F.explode(F.concat(F.array(F.unhex(F.lit(""))), F.coalesce("lines", F.array()))).alias("line")
+        )
         .groupBy("site", "line")
         .agg(F.count(F.lit(1)).alias("pages"))
         .where(F.col("pages") >= min_pages)
@@ -60,9 +64,10 @@ def drop_boilerplate(
     """Replace ``text`` by its lines that are not boilerplate; add ``n_dropped_lines``.
 
     A line is compared without the white space around it; blank lines always stay. It
-    is dropped when more than ``ratio`` of its site's pages contain it and at least
-    ``min_pages`` do. A line repeated inside one page counts once. Pages without a site
-    keep their text, and a null text stays null. All rows and other columns are kept,
+    is dropped when more than ``ratio`` of its site's distinct pages contain it and at
+    least ``min_pages`` do. A line repeated inside one page counts once. A page of which
+    only blank lines would be left keeps all of its text, and so do pages without a
+    site; a null text stays null. All rows and other columns are kept,
     except that an older ``n_dropped_lines`` is replaced.
     """
     docs = docs.drop("n_dropped_lines", "_site", "_boilerplate", "_kept")
@@ -71,7 +76,9 @@ def drop_boilerplate(
     )
     joined = docs.join(listed, F.col(site) == F.col("_site"), "left")
     kept = F.filter(F.split(F.col(text), "\n", -1), lambda line: ~F.array_contains("_boilerplate", _digest(line)))
-    cleaned = joined.withColumn("_kept", F.when(F.col("_boilerplate").isNotNull(), kept))
+    cleaned = joined.withColumn("_kept", F.when(F.col("_boilerplate").isNotNull(), kept)).withColumn(
+        "_kept", F.when(F.exists("_kept", lambda line: F.btrim(line, F.lit(BLANKS)) != ""), F.col("_kept"))
+    )
     n_lines = F.length(text) - F.length(F.replace(F.col(text), F.lit("\n"), F.lit(""))) + 1
     return (
         cleaned.withColumn("n_dropped_lines", F.coalesce(n_lines - F.size("_kept"), F.lit(0)).cast("long"))
