@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+#: An attribute. A quote opens a value only straight after the equals sign; one that never closes is a plain character.
+_ATTRIBUTE = r"""([^ \t\n\r\f/>][^ \t\n\r\f/>=]*+)(?:[ \t\n\r\f]*=[ \t\n\r\f]*("[^"]*"|'[^']*'|[^ \t\n\r\f>]*+))?+"""
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z)
-      | <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^>"']++|["'])*+)(?:>|\Z)""",
+    rf"""<!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z)
+      | <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[ \t\n\r\f/]++|{_ATTRIBUTE})*+)(?:>|\Z)""",
     re.S | re.X,
 )
 _SPACES = re.compile(r"[ \t\n\r\f]+")
