@@ -27,7 +27,9 @@ _MARKUP = re.compile(
     re.S | re.X,
 )
 _SPACES = re.compile(r"[ \t\n\r\f]+")
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
+_MAY_HIDE = re.compile(r"hidden|style", re.I)
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _SPAN = re.compile(r"""colspan\s*=\s*["']?(\d{1,3})""", re.I)
 _START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(\d{1,9})""", re.I)
 
@@ -57,6 +59,16 @@ _PARAGRAPH_END = ({"p"}, {"td", "th", "table", "caption", "button", "object"})
 WIDEST_ALIGNED = 40
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether a tag has the attribute ``hidden`` or a style that hides its element."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, value in _ATTRIBUTES.findall(attributes):
+        values.setdefault(name.lower(), value)  # of a repeated attribute the first counts
+    return "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
+
+
 class _Tree:
     """The open elements; yields the walk over the finished tree as it grows."""
 
@@ -216,7 +228,7 @@ def render(page: str | None) -> str:
             depth += 1
             if hidden:
                 continue
-            if tag in UNSEEN or (value and _HIDDEN.search(value)):
+            if tag in UNSEEN or (value and _is_hidden(value)):
                 hidden = depth
                 continue
             if tag in SPACED and not (tag in ("ul", "ol") and lists):
