@@ -4,7 +4,8 @@ Known shapes are assignments such as ``token = ...``, cloud access keys and long
 lower-case hexadecimal runs. Everything else is found by Shannon entropy: a window
 slides over each long unbroken string, the count of every character in the window is
 kept up to date as one character enters and one leaves, and a window more varied than
-its character class allows marks a secret. An allow-list suppresses strings that only
+its character class allows marks a secret. Each window has its own class, so that a
+hexadecimal key is found behind a label too. An allow-list suppresses strings that only
 look random, such as identifiers in the standard UUID form.
 
 All of it is built-in Spark expressions inside one projection: nothing is shuffled.
@@ -26,9 +27,10 @@ KINDS = ["assign", "access", "hex", "entropy"]
 MIN_ASSIGNED = 6
 
 WINDOW = 20
-#: Character classes: the characters, and the least entropy in bits that marks a secret.
-HEX_CLASS = ("0123456789abcdefABCDEF", 3.0)
-MIXED_CLASS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.8)
+HEX_DIGITS = "0123456789abcdefABCDEF"
+ALPHABET = HEX_DIGITS + "ghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_=-"
+#: The least entropy in bits that marks a secret, in windows of hexadecimal digits only and in others.
+HEX_BITS, MIXED_BITS = 3.0, 3.8
 
 #: Strings that are left alone: words in one case, UUIDs, alphabets and placeholders.
 ALLOWED = (
@@ -109,20 +111,22 @@ def _spans(kind: str, matches: Column) -> Column:
     )
 
 
-def _random_part(candidate: Column, alphabet: str, least: float) -> Column:
-    """From the first to the last window with at least ``least`` bits of entropy, or null.
+def _random_part(candidate: Column) -> Column:
+    """From the first to the last window with enough entropy for its characters, or null.
 
     ``weight`` is the sum of n * log2(n) over the counts n of the window's characters,
     so the entropy is log2(WINDOW) - weight / WINDOW. Only the counts of the entering
-    and the leaving character change from one window to the next.
+    and the leaving character change from one window to the next. ``digits`` counts the
+    hexadecimal digits since the last other character.
     """
     weights = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)])
-    most = F.lit((math.log2(WINDOW) - least) * WINDOW + 1e-9)
+    most_hex, most_mixed = (F.lit((math.log2(WINDOW) - least) * WINDOW + 1e-9) for least in (HEX_BITS, MIXED_BITS))
 
     def slide(codes: Column) -> Column:
         start = F.struct(
-            F.array_repeat(F.lit(0), len(alphabet)).alias("counts"),
+            F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"),
             F.lit(0.0).alias("weight"),
+            F.lit(0).alias("digits"),
             F.lit(-1).alias("first"),
             F.lit(-1).alias("last"),
         )
@@ -148,13 +152,15 @@ def _random_part(candidate: Column, alphabet: str, least: float) -> Column:
                 state["counts"],
                 lambda n, c: n + F.when(c == entering, 1).otherwise(0) - F.when(c == leaving, 1).otherwise(0),
             )
+            digits = F.when(entering < len(HEX_DIGITS), state["digits"] + 1).otherwise(0)
             return _let(
                 moved,
                 lambda weight: _let(
-                    (i >= WINDOW - 1) & (weight <= most),
+                    (i >= WINDOW - 1) & (weight <= F.when(digits >= WINDOW, most_hex).otherwise(most_mixed)),
                     lambda random: F.struct(
                         counts.alias("counts"),
                         weight.alias("weight"),
+                        digits.alias("digits"),
                         F.when(random & (state["first"] < 0), i - (WINDOW - 1)).otherwise(state["first"]).alias("first"),
                         F.when(random, i + 1).otherwise(state["last"]).alias("last"),
                     ),
@@ -164,7 +170,7 @@ def _random_part(candidate: Column, alphabet: str, least: float) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step)
 
     letters = F.filter(F.split(candidate["text"], ""), lambda c: c != "")
-    codes = F.transform(letters, lambda c: F.instr(F.lit(alphabet), c) - 1)
+    codes = F.transform(letters, lambda c: F.instr(F.lit(ALPHABET), c) - 1)
     return _let(
         _let(codes, slide),
         lambda found: F.when(
@@ -183,13 +189,7 @@ def _random_strings(text: Column, allowed: Sequence[str]) -> Column:
         _located(text, CANDIDATE),
         lambda m: ~F.greatest(F.lit(False), F.lit(False), *[m["text"].rlike(pattern) for pattern in allowed]),
     )
-    found = F.transform(
-        suspects,
-        lambda m: F.when(m["text"].rlike("^[0-9a-fA-F]+$"), _random_part(m, *HEX_CLASS)).otherwise(
-            _random_part(m, *MIXED_CLASS)
-        ),
-    )
-    return F.filter(found, lambda m: m.isNotNull())
+    return F.filter(F.transform(suspects, _random_part), lambda m: m.isNotNull())
 
 
 def find_secrets(docs: DataFrame, text: str = "text", allowed: Sequence[str] = ALLOWED) -> DataFrame:
