@@ -6,7 +6,8 @@ slides over each long unbroken string, the count of every character in the windo
 kept up to date as one character enters and one leaves, and a window more varied than
 its character class allows marks a secret. Each window has its own class, so that a
 hexadecimal key is found behind a label too. An allow-list suppresses strings that only
-look random, such as identifiers in the standard UUID form.
+look random, such as identifiers in the standard UUID form; a placeholder such as
+``example`` hides its own piece of a string, not the keys beside it.
 
 All of it is built-in Spark expressions inside one projection: nothing is shuffled.
 """
@@ -22,7 +23,13 @@ from pyspark.sql import functions as F
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: A placeholder word with few characters around it, or any piece with an alphabet, between separators.
+PLACEHOLDER = (
+    r"(?:[A-Za-z0-9]{0,7}(?i:example|placeholder|changeme|dummy)[A-Za-z0-9]{0,7}(?![A-Za-z0-9])"
+    r"|[A-Za-z0-9]*(?i:0123456789|abcdefghij))"
+)
+#: Unbroken strings, which placeholders end; those that turn out shorter than a window hold nothing.
+CANDIDATE = rf"(?=[A-Za-z0-9+/_=-]{{20}})(?:[+/_=-]|(?<![A-Za-z0-9])(?!{PLACEHOLDER})[A-Za-z0-9]++)++"
 KINDS = ["assign", "access", "hex", "entropy"]
 MIN_ASSIGNED = 6
 
@@ -32,14 +39,14 @@ ALPHABET = HEX_DIGITS + "ghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_=-"
 #: The least entropy in bits that marks a secret, in windows of hexadecimal digits only and in others.
 HEX_BITS, MIXED_BITS = 3.0, 3.8
 
-#: Strings that are left alone: words in one case, UUIDs, alphabets and placeholders.
+#: Strings that are left alone: words in one case and UUIDs.
 ALLOWED = (
     r"^(?!.*(?:[0-9]|[A-Za-z][A-Z]))",
     r"^[^a-z0-9]*$",
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-    r"(?i)0123456789|abcdefghij",
-    r"(?i)example|placeholder|changeme|dummy",
 )
+#: Inside a random part, these mark a specimen key, as manuals print them.
+SPECIMEN = r"(?i)example|placeholder|changeme|dummy"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -176,7 +183,7 @@ def _random_part(candidate: Column) -> Column:
         lambda found: F.when(
             found["first"] >= 0,
             F.struct(
-                F.lit("").alias("text"),
+                F.substring(candidate["text"], found["first"] + 1, found["last"] - found["first"]).alias("text"),
                 (candidate["start"] + found["first"]).alias("start"),
                 (candidate["start"] + found["last"]).alias("end"),
             ),
@@ -187,9 +194,10 @@ def _random_part(candidate: Column) -> Column:
 def _random_strings(text: Column, allowed: Sequence[str]) -> Column:
     suspects = F.filter(
         _located(text, CANDIDATE),
-        lambda m: ~F.greatest(F.lit(False), F.lit(False), *[m["text"].rlike(pattern) for pattern in allowed]),
+        lambda m: (F.length(m["text"]) >= WINDOW)
+        & ~F.greatest(F.lit(False), F.lit(False), *[m["text"].rlike(pattern) for pattern in allowed]),
     )
-    return F.filter(F.transform(suspects, _random_part), lambda m: m.isNotNull())
+    return F.filter(F.transform(suspects, _random_part), lambda m: m.isNotNull() & ~m["text"].rlike(SPECIMEN))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", allowed: Sequence[str] = ALLOWED) -> DataFrame:
@@ -197,8 +205,8 @@ def find_secrets(docs: DataFrame, text: str = "text", allowed: Sequence[str] = A
 
     ``known_secrets`` holds assignments, access keys and hexadecimal runs; ``secrets``
     adds the ``entropy`` spans. Starts and ends count characters, ends exclusive. A null
-    or empty text has none. The allow-list applies to entropy spans only; the same place
-    may be reported under two kinds. Rows are judged one by one, so repeated rows and
+    or empty text has none. The allow-list and placeholders apply to entropy spans only; the
+    same place may be reported under two kinds. Rows are judged one by one, so repeated rows and
     ties change nothing, and other columns pass through.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
