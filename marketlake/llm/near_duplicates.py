@@ -81,15 +81,8 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     )
 
 
-def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Return (``doc_id``, ``fingerprint``, ``component_id``), one row per row of ``docs``.
-
-    Texts whose fingerprints differ in at most three bits are linked, and
-    ``component_id`` is the smallest id among all texts reachable over links. Texts
-    without a word, null ones too, share fingerprint 0 and are linked like any others.
-    Repeated rows appear as often as they are given. A null id never becomes the
-    smallest unless its group has no other.
-    """
+def _grouped(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``group_near_duplicates`` with the column ``component``, which differs between groups even if ids repeat."""
     printed = saved(
         docs.select(F.col(doc_id).alias("doc_id"), _fingerprints(F.col(text)).alias("fingerprint")), "fingerprints"
     )
@@ -99,17 +92,46 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         "component", F.coalesce("component", "fingerprint")
     )
     smallest = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = saved(rooted.join(smallest, "component").select("fingerprint", "component_id"), "groups")
-    return printed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = saved(rooted.join(smallest, "component").select("fingerprint", "component", "component_id"), "groups")
+    return printed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component", "component_id")
+
+
+def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Return (``doc_id``, ``fingerprint``, ``component_id``), one row per row of ``docs``.
+
+    Texts whose fingerprints differ in at most three bits are linked, and
+    ``component_id`` is the smallest id among all texts reachable over links. Texts
+    without a word, null ones too, share fingerprint 0 and are linked like any others.
+    Repeated rows appear as often as they are given. A null id never becomes the
+    smallest unless its group has no other.
+    """
+    return _grouped(docs, doc_id, text).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Return ``docs`` with one document of each near-duplicate group: that with the smallest id.
 
-    Of rows that repeat that id one stays. Rows without an id cannot be told apart, so
-    they all stay.
+    Of rows of the group that repeat that id one stays; an id with texts of several groups
+    may stay once for each. Rows without an id cannot be told apart, so they all stay.
     """
-    groups = group_near_duplicates(docs.where(F.col(doc_id).isNotNull()), doc_id, text)
-    first = saved(groups.where("doc_id = component_id").select(F.col("doc_id").alias(doc_id)).distinct(), "first-of-group")
-    kept = docs.join(first, doc_id, "left_semi").dropDuplicates([doc_id])
-    return kept.unionByName(docs.where(F.col(doc_id).isNull()))
+    named = docs.where(F.col(doc_id).isNotNull())
+    groups = saved(_grouped(named, doc_id, text), "grouped")
+    # Only where an id has several texts does the fingerprint have to tell its rows apart.
+    shared = saved(
+        groups.groupBy(F.col("doc_id").alias("_several"))
+        .agg(F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most"))
+        .where("least < most")
+        .select("_several"),
+        "ids-with-several-texts",
+    )
+    first = (
+        groups.where("doc_id = component_id")
+        .groupBy("component", "doc_id")
+        .agg(F.min("fingerprint").alias("fingerprint"))
+        .join(shared, F.col("doc_id") == F.col("_several"), "left")
+        .select(F.col("doc_id").alias(doc_id), F.when(F.col("_several").isNotNull(), F.col("fingerprint")).otherwise(0).alias("_print"))
+    )
+    marked = named.join(shared, F.col(doc_id) == F.col("_several"), "left")
+    printed = marked.withColumn("_print", _fingerprints(F.when(F.col("_several").isNotNull(), F.col(text))))
+    kept = printed.join(saved(first, "first-of-group"), [doc_id, "_print"], "left_semi").dropDuplicates([doc_id, "_print"])
+    return kept.select(docs.columns).unionByName(docs.where(F.col(doc_id).isNull()))

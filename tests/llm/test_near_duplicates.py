@@ -55,3 +55,12 @@ def test_components_of_chains_stars_and_loops(spark):
     got = {row.node: row.component for row in connected_components(links).collect()}
     assert got == {k: 1 for k in range(1, 31)} | {k: 100 for k in range(100, 130)}
     assert connected_components(links.limit(0)).count() == 0
+
+
+def test_every_group_keeps_its_own_text_when_ids_repeat(spark):
+    a, b, c = ("one text about apples and pears", "quite another story of ships at sea", "a third report on winter roads")
+    rows = [(3, a), (5, a), (5, b), (6, c), (6, a), (5, b), (7, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert sorted(map(tuple, keep_one_per_group(docs).collect())) == [(3, a), (5, b), (6, c)]
+    both = spark.createDataFrame([(1, a), (1, b), (1, a)], docs.schema)
+    assert sorted(map(tuple, keep_one_per_group(both).collect())) == [(1, a), (1, b)]
