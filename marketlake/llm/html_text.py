@@ -55,8 +55,9 @@ IMPLIED_ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, {"body"}),
 }
+#: Beyond so many blanks a table is not aligned: one long cell beside many rows must not fill the memory.
+MOST_BLANKS = 1_000_000
 _PARAGRAPH_END = ({"p"}, {"td", "th", "table", "caption", "button", "object"})
-WIDEST_ALIGNED = 40
 
 
 def _is_hidden(attributes: str) -> bool:
@@ -192,15 +193,18 @@ def _aligned(rows: list[list[list[str]]]) -> list[str]:
     widths: dict[int, int] = {}
     for row in rows:
         for k, cell in enumerate(row):
-            if len(cell) == 1 and len(cell[0]) <= WIDEST_ALIGNED:
+            if len(cell) == 1:
                 widths[k] = max(widths.get(k, 0), len(cell[0]))
+    if sum(widths.get(k, 0) for row in rows for k in range(len(row) - 1)) > MOST_BLANKS:
+        widths = {}
     lines: list[str] = []
     for row in rows:
         if any(len(cell) > 1 for cell in row):
             for cell in row:
                 lines.extend(cell)
         elif any(row):
-            lines.append("  ".join("".join(cell).ljust(widths.get(k, 0)) for k, cell in enumerate(row)).rstrip(" "))
+            padded = ["".join(cell).ljust(widths.get(k, 0)) for k, cell in enumerate(row[:-1])]
+            lines.append("  ".join([*padded, "".join(row[-1])]).rstrip(" "))
     return lines
 
 
