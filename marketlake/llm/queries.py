@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import (
     decontamination,
+    exact_neighbours,
     html_text,
     near_duplicates,
     packing,
@@ -17,9 +18,11 @@ from marketlake.llm import (
     secret_scan,
     sharding,
     site_lines,
+    token_alignment,
     token_files,
     toxicity,
 )
+from marketlake.llm.storage import saved
 from marketlake.session import fresh_dir
 from marketlake.sources.tables import read_table
 
@@ -121,3 +124,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
         "offending",
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are."""
+    aligned = token_alignment.align_documents(read_table(spark, data_dir, "documents"))
+    written = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    described = aligned.withColumn("groups_sha256", written).drop("groups")
+    return token_alignment.weigh_links(saved(described, "aligned-tokens")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others, in steps of 1/64."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("real"))
+    finite = F.forall("real", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("real", lambda x: F.floor(64 * x))
+    found = exact_neighbours.nearest_by_product(
+        vectors.where(finite).select("vec_id", steps.alias("vector")), F.col("vec_id") % 20 == 0
+    )
+    return found.select("query_id", "rank", "vec_id", "score")
