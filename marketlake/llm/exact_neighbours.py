@@ -182,7 +182,8 @@ def nearest_by_product(
     table = F.broadcast(  # one row per pair of pivots
         spark.createDataFrame(limits, "query_cell int, chunks int, cell int, least double, most double")
     )
-    part, chunk = F.pmod(F.xxhash64("row"), F.lit(parts)), F.pmod(F.xxhash64("row"), F.col("chunks"))
+    # Both sides need keys of one type, or equal keys would go to different tasks.
+    part, chunk = (F.pmod(F.xxhash64("row"), n).cast("int") for n in (F.lit(parts), F.col("chunks")))
     copied = (
         placed.join(table, "cell")
         .where(F.col("distance").between(F.col("least"), F.col("most")))

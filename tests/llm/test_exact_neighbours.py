@@ -18,6 +18,14 @@ def _by_definition(rows, k):
     return sorted(found)
 
 
+@pytest.fixture(autouse=True)
+def many_tasks(spark):
+    """Small groups would otherwise all be merged into one task."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def _search(spark, rows, k, **settings):
     vectors = spark.createDataFrame([(*row, 0) for row in rows], "vec_id long, vector array<bigint>, score int").repartition(3)
     return nearest_by_product(vectors, F.col("vec_id") % 3 == 0, k, **settings)
