@@ -7,8 +7,8 @@ most ``capacity`` entries for a corpus of any size. The plan is made on it:
    the fewest sequences that cover the histogram. It is solved by multiplicative weights:
    lengths that are still badly covered gain weight, and a knapsack dynamic program
    prices the best configuration for the current weights.
-2. The fractional solution is rounded down, and what remains is packed best-fit, longest
-   first.
+2. The fractional solution is rounded down to whole sequences of long documents. What
+   remains is packed best-fit, longest first, into the room they leave and new sequences.
 
 Spark then numbers the documents of every length and gives each its place in the plan.
 """
@@ -135,30 +135,30 @@ def _best_fit(histogram: dict[int, int], capacity: int, groups: list[Group]) ->
 def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY, rounds: int = 300) -> list[Group]:
     """Groups of sequences that hold exactly the documents of ``histogram`` (length to count).
 
-    The program is solved for documents over a sixteenth of a sequence, in at most
-    ``SIZES`` sizes: neighbouring lengths count as the longest among them. The room this
-    leaves is filled by the short documents. ``rounds`` bounds the pricing steps, which
-    limits how close the program gets to its optimum, never which documents are packed.
+    The program is solved for all lengths, in at most ``SIZES`` sizes: neighbouring lengths
+    count as the longest among them. Rounded down, its configurations decide which
+    documents over a quarter of a sequence go together. They leave room for the short
+    documents they were made with, and since real lengths fall short of their size, those
+    fill it best when fitted one by one. ``rounds`` bounds the pricing steps, which limits
+    how close the program gets to its optimum, never which documents are packed.
     """
-    large = sorted((n for n in histogram if n > capacity // 16), reverse=True)
-    groups: list[Group] = []
-    left = dict(histogram)
-    if large:
-        members = [[[int(n), histogram[n]] for n in part] for part in np.array_split(large, min(SIZES, len(large)))]
-        sizes = np.array([size[0][0] for size in members], dtype=np.int64)
-        counts = np.array([sum(count for _, count in size) for size in members], dtype=np.int64)
-        remaining = counts.copy()
-        fractional = _fractional(sizes, counts, capacity, rounds)
-        for pattern, amount in sorted(fractional, key=lambda p: -sum(int(sizes[k]) * n for k, n in p[0].items())):
-            whole = int(min([amount + 1e-6, *(remaining[k] // n for k, n in pattern.items())]))
-            groups += _realise(pattern, whole, members, capacity)
-            for k, n in pattern.items():
-                remaining[k] -= whole * n
-        left.update(dict.fromkeys(large, 0))
-        left.update((length, count) for size in members for length, count in size)
-    plan = _best_fit(left, capacity, groups)
-    # Rounding can cost more than the program gains, when few sequences are needed.
-    return min(plan, _best_fit(histogram, capacity, []), key=lambda p: sum(group[1] for group in p))
+    if not histogram:
+        return []
+    lengths = sorted(histogram, reverse=True)
+    members = [[[int(n), histogram[n]] for n in part] for part in np.array_split(lengths, min(SIZES, len(lengths)))]
+    sizes = np.array([size[0][0] for size in members], dtype=np.int64)
+    counts = np.array([sum(count for _, count in size) for size in members], dtype=np.int64)
+    remaining, groups = counts.copy(), []
+    fractional = _fractional(sizes, counts, capacity, rounds)
+    for pattern, amount in sorted(fractional, key=lambda p: -sum(int(sizes[k]) * n for k, n in p[0].items())):
+        long = {k: n for k, n in pattern.items() if sizes[k] > capacity // 4}
+        if not long:
+            continue
+        whole = int(min([amount + 1e-6, *(remaining[k] // n for k, n in long.items())]))
+        groups += _realise(long, whole, members, capacity)
+        for k, n in long.items():
+            remaining[k] -= whole * n
+    return _best_fit({length: count for size in members for length, count in size}, capacity, groups)
 
 
 def _runs(plan: list[Group]) -> np.ndarray:
