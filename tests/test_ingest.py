@@ -12,7 +12,10 @@ from pyspark import cloudpickle
 
 from marketlake.operators.cleaning import clean_lines
 from marketlake.operators.typing import type_bronze
+from marketlake.plans.publishing import universe_refetch
+from marketlake.schemas import BRONZE_COLUMNS
 from marketlake.sources import ingest, sinks
+from marketlake.sources.snapshots import read_snapshot
 
 
 def made_up_provider(ticker, period):
@@ -84,3 +87,54 @@ def test_full_refresh_truncates_and_reloads_a_database_table(spark, tmp_path):
     sinks.full_refresh(spark.range(5).selectExpr("CAST(id AS INT) AS ID"), url, **options)
     sinks.full_refresh(spark.range(2).selectExpr("CAST(id AS INT) AS ID"), url, **options)
     assert sorted(r[0] for r in sinks.scan_published(spark, url, **options).collect()) == [0, 1]
+
+
+def _configured(spark, folder, lists):
+    rows = [(k, ticker_list) for k, ticker_list in enumerate(lists)]
+    spark.createDataFrame(rows, "run_id long, ticker_list string").write.parquet(f"{folder}/fetch_runs.parquet")
+
+
+def test_a_refetch_lands_one_snapshot_and_publishes_both_layers(spark, tmp_path):
+    _configured(spark, tmp_path, ["AAA,BAD", "AAA,EMPTY,", " AAA"])
+    landing, warehouse = f"{tmp_path}/landing", f"{tmp_path}/warehouse"
+    ask = ingest.TickerProvider(lambda ticker, period: made_up_provider(ticker.strip() or "EMPTY", period))
+    when = dt.datetime(2026, 1, 6, 1, 2, 3)
+    report = universe_refetch(spark, str(tmp_path), ask, landing, warehouse, when)
+    assert sorted(map(tuple, report.collect())) == [
+        ("", "skipped", 0, 0, 0),
+        (" AAA", "ok", 2, 2, 2),
+        ("AAA", "ok", 2, 2, 2),
+        ("BAD", "skipped", 0, 0, 0),
+        ("EMPTY", "skipped", 0, 0, 0),
+    ]
+    landed = read_snapshot(spark, landing, "raw/2026-01-06_01-02-03.csv").orderBy("_seq").collect()
+    assert [(r["ticker"], r["date"][:10], r["close"]) for r in landed] == [
+        (ticker, day, close) for ticker in (" AAA", "AAA") for day, close in (("2026-01-02", 10.5), ("2026-01-05", 11.5))
+    ]
+    assert spark.read.parquet(f"{warehouse}/gold").where("daily_return_pct is not null").count() == 2
+
+
+def test_a_refetch_without_any_answer_changes_nothing(spark, tmp_path):
+    _configured(spark, tmp_path, ["AAA,BBB"])
+
+    def nothing(tickers):
+        return tickers.limit(0).selectExpr("ticker AS requested", "0L AS line", "'' AS Date")
+
+    for ask in (ingest.TickerProvider(failing_provider), nothing):
+        with pytest.raises(ValueError, match="no ticker returned data|no data for any ticker"):
+            universe_refetch(spark, str(tmp_path), ask, f"{tmp_path}/landing", f"{tmp_path}/warehouse")
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["fetch_runs.parquet"]
+
+
+def test_answers_become_bronze_lines(spark):
+    """Provider names are normalized, missing columns are null, and unknown ones are dropped."""
+    answers = spark.createDataFrame(
+        [("B", 0, "2026-01-02", 1.5, 9.0), ("A", 1, "2026-01-03", 2.5, 9.0), ("A", 0, "2026-01-02", 3.5, 9.0)],
+        "requested string, line long, Date string, `Stock Splits` double, `Capital Gains` double",
+    )
+    lines = ingest.bronze_lines(answers, dt.datetime(2026, 1, 4))
+    assert lines.columns == ["_seq", *BRONZE_COLUMNS]
+    rows = lines.orderBy("_seq").collect()
+    assert [(r["ticker"], r["date"], r["stock_splits"], r["close"]) for r in rows] == [
+        ("A", "2026-01-02", 3.5, None), ("A", "2026-01-03", 2.5, None), ("B", "2026-01-02", 1.5, None)
+    ]
