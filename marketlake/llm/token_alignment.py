@@ -37,6 +37,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from marketlake.llm.tokens import byte_of_letter, merged_tokens
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 PARTS = 256  # radix parts of the second vocabulary
@@ -46,8 +48,6 @@ _MOST_DOCUMENTS = 1 << 20  # documents in one run
 
 #: How byte-level vocabularies split text into words before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes that byte-level vocabularies write as the character of the same number; the others follow from 256 on.
-PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 ALIGNED = pa.schema(
     [(name, pa.int64()) for name in ("run", "nth", "doc_id", "n_a", "n_b", "n_groups", "n_links")]
@@ -72,14 +72,12 @@ class ByteTokenizer:
 
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
-        vocabulary, model = stored["model"]["vocab"], stored["model"]
-        merged = [vocabulary["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+        vocabulary, letters = stored["model"]["vocab"], byte_of_letter()
+        merged_tokens(stored["model"])
         splitter = stored["pre_tokenizer"] or {}
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter.get("add_prefix_space")
-        if not plain or stored["normalizer"] or merged != sorted(merged):
+        if not plain or stored["normalizer"]:
             raise ValueError(f"{path} is not a plain byte-level vocabulary")
-        others = [byte for byte in range(256) if byte not in PRINTED]
-        letters = {chr(byte): byte for byte in PRINTED} | {chr(256 + k): byte for k, byte in enumerate(others)}
         special = {token["content"] for token in stored["added_tokens"]}
         ranks = {
             bytes(map(letters.__getitem__, token)): number for token, number in vocabulary.items() if token not in special

@@ -1,24 +1,24 @@
-"""Encode texts with a word-based tokenizer file, each distinct word once per worker."""
+"""Encode texts with a word-based tokenizer file, several times faster than its library."""
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import sys
+import unicodedata
 from collections.abc import Iterable, Iterator
-from itertools import batched
 
 import numpy as np
 
 END_ID = 1  # closes every document
 TOKENIZER_FILE = "word_bpe_49k.json"
-_LONGEST_KEPT = 40
-_MOST_KEPT = 200_000  # words in each of two generations
-_NEW_LINES = re.compile(r"[\n\t\r]")
-#: Latin letters of one code point each.
-_LATIN = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+")
-#: ASCII punctuation without apostrophe and underscore.
-_MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^`{|}~'
-_PROBE = "The Quick, brown fox: it's 'quoted'... Twice, (12 times) ÉTUDE über\nstraße.\tEnd. a.b ,c !?."
+#: Endings that stay in one piece with their apostrophe, by length, as numbers of their letters.
+ENDINGS = {1: ["s", "t", "m", "d"], 2: ["re", "ve", "ll"]}
+#: Bytes that vocabularies write as the character of the same number; the others follow from 256 on.
+PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_LETTER, _NUMBER, _MARK, _BLANK, _UNKNOWN = range(5)
+_PROBE = "The Quick, brown fox: it's 'quoted'... Twice, (12 times) ÉTUDE über\nstraße.\tEnd. a.b ,c !?. they'll'd 'super"
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -26,113 +26,117 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-class _Spelling(dict):
-    """How the tokenizer spells a character before its model sees it, asked once each."""
+def byte_of_letter() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    others = [byte for byte in range(256) if byte not in PRINTED]
+    return {chr(byte): byte for byte in PRINTED} | {chr(256 + k): byte for k, byte in enumerate(others)}
 
-    def __init__(self, pre_tokenizer) -> None:
-        super().__init__()
-        self._pre_tokenizer = pre_tokenizer
 
-    def __missing__(self, code: int) -> str:
-        spelled = self[code] = "".join(part for part, _ in self._pre_tokenizer.pre_tokenize_str(chr(code)))
-        return spelled
+def merged_tokens(model: dict) -> list[str]:
+    """The tokens that a model's merges make, in order; fails if their ids are not in the same order."""
+    tokens = ["".join(pair if isinstance(pair, list) else pair.split(" ")) for pair in model["merges"]]
+    ids = [model["vocab"][token] for token in tokens]
+    if ids != sorted(ids):
+        raise ValueError("the merges are not numbered in order")
+    return tokens
+
+
+def _kinds() -> np.ndarray:
+    """Letter, number, other mark or blank, for every code point.
+
+    Characters that this Python's Unicode tables do not know yet may be letters elsewhere.
+    """
+    kinds = np.full(sys.maxunicode + 1, _MARK, dtype=np.uint8)
+    for code in range(sys.maxunicode + 1):
+        category = unicodedata.category(chr(code))
+        if category[0] in "LN":
+            kinds[code] = _LETTER if category[0] == "L" else _NUMBER
+        elif category == "Cn":
+            kinds[code] = _UNKNOWN
+        elif chr(code).isspace() and not 0x1C <= code <= 0x1F:
+            kinds[code] = _BLANK
+    return kinds
 
 
 class WordEncoder:
     """Encodes texts to packed little-endian 32-bit ids.
 
-    Needs a tokenizer that ignores case and never merges across white space or between
-    letters and punctuation; others are refused. The ids of a text are then those of its
-    words in turn. Words repeat far more than texts do, so known ones are kept, in two
-    generations: when the younger is full it becomes the older, and words that are still
-    used move back.
+    The file has to describe a tokenizer that ignores case, splits texts into words,
+    single digits and runs of marks, and closes every piece with an end-of-word suffix.
+    Its merges then work like those of a rank-based encoder on pieces that end in a blank:
+    the ranks of a last byte with its blank come first, so that they always merge first.
+    Texts with special tokens or very new characters go through the file's own library.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import WhitespaceSplit
 
-        self._tokenizer = Tokenizer.from_file(path)
-        # The same model behind a plain split at blanks, for words that are spelled already.
-        self._speller = Tokenizer(self._tokenizer.model)
-        self._speller.pre_tokenizer = WhitespaceSplit()
-        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        with open(path, encoding="utf-8") as file:
+            stored = json.load(file)
+        model, letters = stored["model"], byte_of_letter()
+        vocabulary, suffix = model["vocab"], model["end_of_word_suffix"]
         if not suffix:
             raise ValueError(f"{path} does not mark the ends of words")
-        self._closing = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self._closing[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-        self._young: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}
-        self._marks: dict[str, bytes] = {}
-        self._spelling = _Spelling(self._tokenizer.pre_tokenizer)
-        self._spelling[ord(" ")] = " "
-        if next(self.encode([_PROBE]))[:-4] != self._whole([_PROBE])[0]:
+        self._special = re.compile("|".join(re.escape(token["content"]) for token in stored["added_tokens"]) or r"(?!)")
+        ranked = [letter + suffix for letter in letters] + list(letters) + merged_tokens(model)
+        spelled = [bytes(map(letters.__getitem__, t.removesuffix(suffix))) + b" " * t.endswith(suffix) for t in ranked]
+        self._ids = np.array([vocabulary[token] for token in ranked], dtype="<u4")
+        self._ranks = tiktoken.Encoding(
+            path, pat_str="[^ ]+ ", mergeable_ranks={token: rank for rank, token in enumerate(spelled)}, special_tokens={}
+        )
+        self._whole = Tokenizer.from_file(path)
+        self._kinds = _kinds()
+        if self._encode(_PROBE) != self._slowly(_PROBE):
             raise ValueError(f"{path} is not a case-insensitive word tokenizer")
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
-
-    def _learn_stems(self, stems: list[str]) -> None:
-        """Learn lower-case words of Latin letters in one call; their last ids tell them apart."""
-        spelled = " ".join(stems).translate(self._spelling)
-        ids = np.array(self._speller.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, dtype="<u4")
-        packed, start = ids.tobytes(), 0
-        for stem, end in zip(stems, ((np.flatnonzero(self._closing[ids]) + 1) * ids.itemsize).tolist(), strict=True):
-            self._young[stem] = packed[start:end]
-            start = end
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Learn words that are not among the young; those that are too long to keep are returned."""
-        young, old, plain, others, stems = self._young, self._old, [], [], set()
-        for word in words:
-            ids = old.get(word)
-            if ids is not None:
-                young[word] = ids
-                continue
-            stem = word.rstrip(_MARKS)
-            if len(word) > _LONGEST_KEPT or not stem.isalpha() or not (stem.isascii() or _LATIN.fullmatch(stem)):
-                others.append(word)
-                continue
-            small = stem.lower()
-            if small not in young:
-                ids = old.get(small)
-                if ids is None:
-                    stems.add(small)
-                else:
-                    young[small] = ids
-            if small != word:
-                plain.append((word, small, word[len(stem) :]))
-        if stems:
-            self._learn_stems(list(stems))
-        for word, small, marks in plain:
-            if marks and marks not in self._marks:
-                self._marks[marks] = self._whole([marks])[0]
-            young[word] = young[small] + self._marks[marks] if marks else young[small]
-        found = dict(zip(others, self._whole(others)))
-        young.update((word, ids) for word, ids in found.items() if len(word) <= _LONGEST_KEPT)
-        return {word: ids for word, ids in found.items() if len(word) > _LONGEST_KEPT}
+    def _slowly(self, text: str) -> bytes:
+        return np.array(self._whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _pieces(self, text: str) -> str | None:
+        """The pieces of a text, each followed by a blank; None if a character is unknown."""
+        codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+        kinds = self._kinds[codes]
+        if kinds.max() == _UNKNOWN:
+            return None
+        ends = np.append(kinds[1:] != kinds[:-1], True) | (kinds == _NUMBER)
+        # An apostrophe that starts a piece takes its ending along, and whatever follows is a new piece.
+        marks = np.flatnonzero(codes == ord("'"))
+        marks = marks[(marks == 0) | (kinds[marks - 1] != _MARK)]
+        for at in marks.tolist():
+            for length, endings in ENDINGS.items():
+                if text[at + 1 : at + 1 + length] in endings:
+                    ends[at : at + length] = False
+                    ends[at + length] = True
+        shown = kinds != _BLANK
+        ends &= shown
+        place = np.cumsum(shown[:-1].astype(np.int64) + ends[:-1]) if len(codes) > 1 else np.zeros(0, dtype=np.int64)
+        place = np.append(0, place)[shown]
+        spaced = np.full(len(place) + int(ends.sum()), ord(" "), dtype="<u4")
+        spaced[place] = codes[shown]
+        return spaced.tobytes().decode("utf-32-le")
+
+    def _encode(self, text: str) -> bytes:
+        if not text:
+            return b""
+        if self._special.search(text):
+            return self._slowly(text)
+        # Letters are lowered one by one: a sigma does not look at its place in the word.
+        pieces = self._pieces(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        if pieces is None:
+            return self._slowly(text)
+        return self._ids[self._ranks.encode_to_numpy(pieces, disallowed_special=())].tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, closed by ``END_ID``; a null text is an empty one."""
         end = np.array([END_ID], dtype="<u4").tobytes()
-        for group in batched(texts, 64):
-            if len(self._marks) > _MOST_KEPT:
-                self._marks = {}
-            if len(self._young) > _MOST_KEPT:
-                self._young, self._old = {}, self._young
-            split = [_NEW_LINES.sub(" ", text or "").split(" ") for text in group]
-            long = self._learn(set().union(*split).difference(self._young))
-            self._young.update(long)
-            packed = [b"".join(map(self._young.__getitem__, words)) + end for words in split]
-            for word in long:
-                del self._young[word]
-            yield from packed
+        for text in texts:
+            yield self._encode(text or "") + end
 
 
 def shared_encoder(path: str) -> WordEncoder:
-    """The worker process's encoder for this file, so that tasks share what it has learned.
+    """The worker process's encoder for this file, so that it is loaded once.
 
     Functions reach the workers by value and lose their own module's state after each
     task; the tokenizer library's module stays.

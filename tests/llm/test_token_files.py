@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from marketlake.llm.packing import pack_documents, plan_sequences
+from marketlake.llm.packing import _best_fit, pack_documents, plan_sequences
 from marketlake.llm.token_files import pack_planes, read_token_files, unpack_planes, write_token_files
 from marketlake.llm.tokens import WordEncoder, tokenizer_path
 
@@ -24,9 +24,9 @@ def docs(spark):
     return spark.createDataFrame(ROWS, "doc_id long, text string").repartition(3)
 
 
-def test_known_and_new_words_encode_as_in_whole_texts():
+def test_ids_equal_those_of_the_tokenizer_library():
     characters = " ".join(chr(code) for code in range(33, 0x250))
-    texts = [characters, "Ångström!? ÅNGSTRÖM ß ẞ İ ı ŉ x_y don't 12ab ab12 ...", "e\u0301 \xa0a\x85b\x1fc", "É" * 41 + " " + "é" * 39 + "!", characters]
+    texts = [characters, "Ångström!? ÅNGSTRÖM ß ẞ İ ı ŉ x_y don't 12ab ab12 ...", "e\u0301 \xa0a\x85b\x1fc", "ΣΑΣ 's 'super !'s they'll'd ''re", "<|startoftext|> <|ENDOFTEXT|>", "\x1c \U00016ea0 new"]
     tokenizer = Tokenizer.from_file(tokenizer_path())
     for text, ids in zip(texts, WordEncoder(tokenizer_path()).encode(texts), strict=True):
         assert np.frombuffer(ids, dtype="<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
@@ -86,3 +86,8 @@ def test_plan_holds_the_histogram_and_finds_tight_fits():
         assert held == Counter(histogram)
     # Longest-first alone needs 10,834 sequences here.
     assert sum(group[1] for group in plan_sequences({2000: 10_000, 1096: 10_000, 1000: 10_000})) == 10_000
+    # No more than best-fit needs, on lengths like those of documents.
+    for size in (30, 300, 3000):
+        lengths = Counter(min(4096, 1 + int(draw.lognormvariate(6.3, 1.2))) for _ in range(size))
+        planned, fitted = plan_sequences(lengths), _best_fit(lengths, 4096, [])
+        assert sum(group[1] for group in planned) <= sum(group[1] for group in fitted)
