@@ -13,6 +13,7 @@ from marketlake.operators.publishing import prepare_for_warehouse as shape
 from marketlake.plans import sqlparts
 from marketlake.plans.layers import gold_all_snapshots, silver_all_snapshots
 from marketlake.sources.tables import bar_feed
+from marketlake.sources.versions import read_version
 
 GOLD = sqlparts.GOLD_ALL
 SILVER = sqlparts.SILVER_ALL
@@ -119,6 +120,11 @@ FROM ({GOLD})
 """
 
 
+def _gold(spark: SparkSession, data_dir: str, warehouse: str | None) -> DataFrame:
+    """The Gold that is published in ``warehouse``, or else Gold computed from every landed snapshot."""
+    return read_version(spark, warehouse)["gold"] if warehouse else gold_all_snapshots(spark, data_dir)
+
+
 EXTREME_MOVES_SQL = f"""
 SELECT ticker, date, close, daily_return_pct, previous_volatility,
   {sqlparts.round4('abs(daily_return_pct) / previous_volatility')} AS move_ratio
@@ -127,9 +133,9 @@ WHERE previous_volatility > 0 AND {sqlparts.round4('abs(daily_return_pct) / prev
 """
 
 
-def extreme_moves(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+def extreme_moves(spark: SparkSession, data_dir: str, threshold: float = 3.0, warehouse: str | None = None) -> DataFrame:
     """Gold rows whose return exceeds ``threshold`` times the prior 30-row volatility."""
-    return ops.extreme_moves(gold_all_snapshots(spark, data_dir), threshold)
+    return ops.extreme_moves(_gold(spark, data_dir, warehouse), threshold)
 
 
 VOLUME_SPIKES_SQL = f"""
@@ -152,48 +158,48 @@ def volume_spikes(spark: SparkSession, data_dir: str, multiple: float = 3.0) ->
     return ops.volume_spikes(gold_metrics_with(silver_all_snapshots(spark, data_dir), ["volume"]), multiple)
 
 
-def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_metrics(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per ticker: newest date, all-time maxima of the latest-looking values, mean return."""
-    return ops.latest_metrics(gold_all_snapshots(spark, data_dir)).select(*ops.SUMMARY_COLUMNS)
+    return ops.latest_metrics(_gold(spark, data_dir, warehouse)).select(*ops.SUMMARY_COLUMNS)
 
 
-def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per ticker: the values of its most recent Gold row, plus its mean return."""
-    return ops.latest_snapshot(gold_all_snapshots(spark, data_dir)).select(*ops.SUMMARY_COLUMNS)
+    return ops.latest_snapshot(_gold(spark, data_dir, warehouse)).select(*ops.SUMMARY_COLUMNS)
 
 
-def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_movers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per ticker: rounded mean daily return, rounded peak volatility and highest close."""
-    return ops.top_movers(gold_all_snapshots(spark, data_dir))
+    return ops.top_movers(_gold(spark, data_dir, warehouse))
 
 
-def rank_by_return(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_by_return(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Tickers ordered by mean daily return, best first, with an explicit gapless position."""
-    return ops.rank_by_return(ops.latest_metrics(gold_all_snapshots(spark, data_dir)))
+    return ops.rank_by_return(ops.latest_metrics(_gold(spark, data_dir, warehouse)))
 
 
-def top_bottom_movers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def top_bottom_movers(spark: SparkSession, data_dir: str, k: int = 3, warehouse: str | None = None) -> DataFrame:
     """The k best and k worst tickers by rounded mean return (a ticker may be on both sides)."""
-    return ops.top_bottom_movers(ops.top_movers(gold_all_snapshots(spark, data_dir)), k)
+    return ops.top_bottom_movers(ops.top_movers(_gold(spark, data_dir, warehouse)), k)
 
 
-def ordered_preview(spark: SparkSession, data_dir: str, n: int = 5, ticker: str | None = None) -> DataFrame:
+def ordered_preview(spark: SparkSession, data_dir: str, n: int = 5, ticker: str | None = None, warehouse: str | None = None) -> DataFrame:
     """The first n Gold rows in ticker and date order, optionally for one ticker."""
-    return ops.ordered_preview(gold_all_snapshots(spark, data_dir), n, ticker)
+    return ops.ordered_preview(_gold(spark, data_dir, warehouse), n, ticker)
 
 
 def recent_performance(
-    spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, days: int = 30
+    spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, days: int = 30, warehouse: str | None = None
 ) -> DataFrame:
     """Gold rows dated on or after as_of minus days (default: today, 30), values from full history."""
-    return ops.recent_performance(gold_all_snapshots(spark, data_dir), as_of, days)
+    return ops.recent_performance(_gold(spark, data_dir, warehouse), as_of, days)
 
 
 def recent_trading_days(
-    spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, n: int = 30
+    spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, n: int = 30, warehouse: str | None = None
 ) -> DataFrame:
     """Per ticker, the n latest Gold rows up to as_of, counted in rows rather than calendar days."""
-    return ops.recent_trading_days(gold_all_snapshots(spark, data_dir), as_of, n)
+    return ops.recent_trading_days(_gold(spark, data_dir, warehouse), as_of, n)
 
 
 def most_landed_ticker(spark: SparkSession, data_dir: str) -> str | None:
@@ -214,32 +220,33 @@ def ticker_recent_slice(
     ticker: str | None = None,
     as_of: dt.date | str | None = None,
     days: int = 30,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """One ticker's recent Gold rows; by default the most landed ticker."""
     chosen = ticker if ticker is not None else most_landed_ticker(spark, data_dir)
-    return ops.ticker_recent_slice(gold_all_snapshots(spark, data_dir), chosen, as_of, days)
+    return ops.ticker_recent_slice(_gold(spark, data_dir, warehouse), chosen, as_of, days)
 
 
 def recent_top_movers(
-    spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, days: int = 30
+    spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, days: int = 30, warehouse: str | None = None
 ) -> DataFrame:
     """top_movers computed over each ticker's recent Gold rows only."""
-    return ops.recent_top_movers(gold_all_snapshots(spark, data_dir), as_of, days)
+    return ops.recent_top_movers(_gold(spark, data_dir, warehouse), as_of, days)
 
 
-def trend_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_signal(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Bullish or Bearish per ticker from the all-time-maximum moving averages."""
-    return ops.trend_signal(ops.latest_metrics(gold_all_snapshots(spark, data_dir)))
+    return ops.trend_signal(ops.latest_metrics(_gold(spark, data_dir, warehouse)))
 
 
-def trend_signal_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_signal_latest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Bullish or Bearish per ticker from the moving averages of its newest Gold row."""
-    return ops.trend_signal(ops.latest_snapshot(gold_all_snapshots(spark, data_dir)))
+    return ops.trend_signal(ops.latest_snapshot(_gold(spark, data_dir, warehouse)))
 
 
-def signal_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_disagreement(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Tickers whose signal differs between the all-time-maximum and the newest-row readings."""
-    return ops.signal_disagreement(gold_all_snapshots(spark, data_dir))
+    return ops.signal_disagreement(_gold(spark, data_dir, warehouse))
 
 
 def negative_volume_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,6 +269,6 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prepare_for_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_for_warehouse(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Gold shaped for a warehouse load: upper-case column names and ISO date text."""
-    return shape(gold_all_snapshots(spark, data_dir))
+    return shape(_gold(spark, data_dir, warehouse))

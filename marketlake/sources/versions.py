@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,10 +67,15 @@ class Draft:
         self._tables: dict[str, str] = {}
         self._over = find_version(spark, self._root)
 
-    def write(self, name: str, table: DataFrame) -> DataFrame:
-        """Write one table and return a scan of it, for tables that are computed from it."""
+    def write(self, name: str, table: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+        """Write one table and return a scan of it, for tables that are computed from it.
+
+        With ``cluster_by`` every file holds one range of these columns, in order, so that
+        a reader of a few values skips all other files by their statistics.
+        """
         path = f"{self._folder}/{name}"
-        table.write.parquet(f"{self._root}/{path}")
+        stored = table.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by) if cluster_by else table
+        stored.write.parquet(f"{self._root}/{path}")
         self._tables[name] = path
         return self._spark.read.schema(table.schema).parquet(f"{self._root}/{path}")
 
