@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -187,21 +188,24 @@ def token_pieces(docs: DataFrame, tokenizer: str | None, capacity: int, doc_id:
     """Documents as pieces of at most ``capacity`` ids, numbered by length inside each task."""
     location = tokenizer_path(tokenizer)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = "doc_id bigint, piece int, start bigint, length bigint, ids binary, task int, nth bigint"
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
+    names = [column.split()[0] for column in columns.split(", ")]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen, task = shared_encoder(location), Counter(), TaskContext.get().partitionId()
-        # In small parts, so that the ids of a whole batch never pile up.
-        for batch in (whole.iloc[k : k + 500] for whole in batches for k in range(0, len(whole), 500)):
+        # In small parts, so that neither the texts nor the ids of a whole batch pile up.
+        for batch in (whole.slice(k, 500) for whole in batches for k in range(0, whole.num_rows, 500)):
             rows = []
-            for number, ids in zip(batch["doc_id"].astype("Int64"), encoder.encode(batch["text"])):
+            for number, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
                 for piece, at in enumerate(range(0, len(ids), capacity * ID_BYTES)):
                     part = ids[at : at + capacity * ID_BYTES]
                     length = len(part) // ID_BYTES
                     rows.append((number, piece, at // ID_BYTES, length, part, task, seen[length]))
                     seen[length] += 1
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "task", "nth"])
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
 
-    columns = "doc_id bigint, piece int, start bigint, length bigint, ids binary, task int, nth bigint"
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(cut, columns)
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(cut, columns)
 
 
 def pack_documents(

@@ -18,7 +18,9 @@ ENDINGS = {1: ["s", "t", "m", "d"], 2: ["re", "ve", "ll"]}
 #: Bytes that vocabularies write as the character of the same number; the others follow from 256 on.
 PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _LETTER, _NUMBER, _MARK, _BLANK, _UNKNOWN = range(5)
-_PROBE = "The Quick, brown fox: it's 'quoted'... Twice, (12 times) ÉTUDE über\nstraße.\tEnd. a.b ,c !?. they'll'd 'super"
+#: How a suitable file says that texts are normalized and split.
+NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -65,20 +67,23 @@ class WordEncoder:
     single digits and runs of marks, and closes every piece with an end-of-word suffix.
     Its merges then work like those of a rank-based encoder on pieces that end in a blank:
     the ranks of a last byte with its blank come first, so that they always merge first.
-    Texts with special tokens or very new characters go through the file's own library.
+    Texts with special tokens or very new characters go through the file's own library,
+    which is loaded only then.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import tiktoken
-        from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         model, letters = stored["model"], byte_of_letter()
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"]
-        if not suffix:
-            raise ValueError(f"{path} does not mark the ends of words")
+        normalizers = [step["type"] for step in (stored["normalizer"] or {}).get("normalizers", [])]
+        splitters = (stored["pre_tokenizer"] or {}).get("pretokenizers", [])
+        split = splitters[0].get("pattern", {}).get("Regex") if splitters else None
+        if not suffix or normalizers != NORMALIZERS or split != SPLIT:
+            raise ValueError(f"{path} is not a case-insensitive word tokenizer")
         self._special = re.compile("|".join(re.escape(token["content"]) for token in stored["added_tokens"]) or r"(?!)")
         ranked = [letter + suffix for letter in letters] + list(letters) + merged_tokens(model)
         spelled = [bytes(map(letters.__getitem__, t.removesuffix(suffix))) + b" " * t.endswith(suffix) for t in ranked]
@@ -86,12 +91,14 @@ class WordEncoder:
         self._ranks = tiktoken.Encoding(
             path, pat_str="[^ ]+ ", mergeable_ranks={token: rank for rank, token in enumerate(spelled)}, special_tokens={}
         )
-        self._whole = Tokenizer.from_file(path)
         self._kinds = _kinds()
-        if self._encode(_PROBE) != self._slowly(_PROBE):
-            raise ValueError(f"{path} is not a case-insensitive word tokenizer")
+        self._path, self._whole = path, None
 
     def _slowly(self, text: str) -> bytes:
+        if self._whole is None:
+            from tokenizers import Tokenizer
+
+            self._whole = Tokenizer.from_file(self._path)
         return np.array(self._whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _pieces(self, text: str) -> str | None:
@@ -141,9 +148,9 @@ def shared_encoder(path: str) -> WordEncoder:
     Functions reach the workers by value and lose their own module's state after each
     task; the tokenizer library's module stays.
     """
-    import tokenizers
+    import tiktoken
 
-    encoders = vars(tokenizers).setdefault("_shared_word_encoders", {})
+    encoders = vars(tiktoken).setdefault("_shared_word_encoders", {})
     if path not in encoders:
         encoders[path] = WordEncoder(path)
     return encoders[path]
