@@ -69,7 +69,8 @@ def select_gold_columns(df: DataFrame) -> DataFrame:
     return df.select(*GOLD_COLUMNS)
 
 
-def _all_metrics(rows: DataFrame, partition) -> DataFrame:
+def all_metrics(rows: DataFrame, partition=SERIES) -> DataFrame:
+    """The five metrics beside every row; other columns pass through."""
     out = add_daily_return(rows, partition=partition)
     out = add_moving_averages(out, partition=partition)
     out = add_volume_average(out, partition=partition)
@@ -87,14 +88,14 @@ def gold_metrics(silver: DataFrame, series_block_rows: int | None = None) -> Dat
     """
     rows = silver.select("ticker", "date", "close", "volume")
     if series_block_rows is None:
-        return select_gold_columns(_all_metrics(rows, SERIES))
+        return select_gold_columns(all_metrics(rows, SERIES))
     return select_gold_columns(_blocked_metrics(rows, series_block_rows))
 
 
 def gold_metrics_with(silver: DataFrame, extra: list[str]) -> DataFrame:
     """Gold columns plus extra Silver columns carried through the same windows."""
     rows = silver.select("ticker", "date", "close", "volume", *[c for c in extra if c != "volume"])
-    return _all_metrics(rows, SERIES).select(*GOLD_COLUMNS, *extra)
+    return all_metrics(rows, SERIES).select(*GOLD_COLUMNS, *extra)
 
 
 def _blocked_metrics(rows: DataFrame, block_rows: int) -> DataFrame:
@@ -107,5 +108,5 @@ def _blocked_metrics(rows: DataFrame, block_rows: int) -> DataFrame:
     halo = numbered.where(((F.col("_idx") - 1) % F.lit(block_rows)) >= F.lit(block_rows - LOOKBACK)).withColumns(
         {"_block": block + 1, "_own": F.lit(False)}
     )
-    metrics = _all_metrics(own.unionByName(halo), ("ticker", "_block"))
+    metrics = all_metrics(own.unionByName(halo), ("ticker", "_block"))
     return metrics.where(F.col("_own"))
