@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import html
 import re
+import textwrap
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,14 +30,16 @@ _MARKUP = re.compile(
 )
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 _ATTRIBUTES = re.compile(_ATTRIBUTE)
-_MAY_HIDE = re.compile(r"hidden|style", re.I)
-_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-_SPAN = re.compile(r"""colspan\s*=\s*["']?(\d{1,3})""", re.I)
-_START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(\d{1,9})""", re.I)
+_MATTERS = re.compile(r"hidden|style", re.I)
+_NO_DISPLAY = re.compile(r"(?<![\w-])display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*([a-z]+)", re.I)
+_WHOLE = re.compile(r"\s*(-?\d{1,9})")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
-UNSEEN = frozenset("head script style title template noscript iframe noembed noframes datalist object".split())
+UNSEEN = frozenset(
+    "head script style title template noscript iframe noembed noframes datalist object canvas video audio".split()
+)
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure hr".split())
 BLOCKS = SPACED | frozenset(
     "html body div section article aside header footer main nav address form fieldset legend li dt dd tr caption "
@@ -55,19 +59,28 @@ IMPLIED_ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, {"body"}),
 }
-#: Beyond so many blanks a table is not aligned: one long cell beside many rows must not fill the memory.
-MOST_BLANKS = 1_000_000
+#: Elements whose attributes matter for the layout.
+MEASURED = frozenset("ol li td th dialog".split())
+#: The most columns and rows that a cell can span, as HTML defines them.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
+#: Cells with others to their right are wrapped at this width.
+WIDEST_CELL = 80
+#: A cell beyond many empty columns is set apart by so many blanks at most.
+WIDEST_GAP = 400
 _PARAGRAPH_END = ({"p"}, {"td", "th", "table", "caption", "button", "object"})
 
 
-def _is_hidden(attributes: str) -> bool:
-    """Whether a tag has the attribute ``hidden`` or a style that hides its element."""
-    if not _MAY_HIDE.search(attributes):
-        return False
+def _values(attributes: str) -> dict[str, str]:
+    """Attributes by lower-case name; of a repeated one the first counts."""
     values: dict[str, str] = {}
     for name, value in _ATTRIBUTES.findall(attributes):
-        values.setdefault(name.lower(), value)  # of a repeated attribute the first counts
-    return "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
+        values.setdefault(name.lower(), value[1:-1] if value[:1] in ('"', "'") and value[-1] == value[0] else value)
+    return values
+
+
+def _whole(values: dict[str, str], name: str, default: int) -> int:
+    found = _WHOLE.match(values.get(name, ""))
+    return int(found[1]) if found else default
 
 
 class _Tree:
@@ -166,57 +179,110 @@ class _Lines:
             self.words.append(text)
 
     def end_line(self) -> None:
+        """Finish the line. The marker of a list item waits for the first line with text."""
         line = "".join(self.words).rstrip(" ")
         self.words = []
-        if line or self.marker:
-            self.lines.append((self.indent + self.marker + line).rstrip(" "))
+        if line:
+            self.lines.append(self.indent + self.marker + line)
+            self.marker = ""
+
+    def end_marker(self) -> None:
+        """Finish the line, and let a marker that found no text stand alone."""
+        self.end_line()
+        if self.marker:
+            self.lines.append((self.indent + self.marker).rstrip(" "))
             self.marker = ""
 
     def space(self) -> None:
         self.end_line()
-        if self.lines and self.lines[-1]:
+        if self.lines and self.lines[-1] and not self.marker:
             self.lines.append("")
 
     def add_lines(self, lines: list[str]) -> None:
-        self.end_line()
+        self.end_marker()
         self.lines.extend(self.indent + line if line else "" for line in lines)
 
     def result(self) -> list[str]:
-        self.end_line()
+        self.end_marker()
         while self.lines and not self.lines[-1]:
             self.lines.pop()
         return self.lines
 
 
-def _aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Table rows as lines; rows of a layout table, with several lines to a cell, as blocks."""
-    widths: dict[int, int] = {}
-    for row in rows:
-        for k, cell in enumerate(row):
-            if len(cell) == 1:
-                widths[k] = max(widths.get(k, 0), len(cell[0]))
-    if sum(widths.get(k, 0) for row in rows for k in range(len(row) - 1)) > MOST_BLANKS:
-        widths = {}
-    lines: list[str] = []
-    for row in rows:
-        if any(len(cell) > 1 for cell in row):
-            for cell in row:
-                lines.extend(cell)
-        elif any(row):
-            padded = ["".join(cell).ljust(widths.get(k, 0)) for k, cell in enumerate(row[:-1])]
-            lines.append("  ".join([*padded, "".join(row[-1])]).rstrip(" "))
-    return lines
+class _Cell(NamedTuple):
+    lines: list[str]
+    columns: int
+    rows: int
+
+
+def _placed(rows: list[list[_Cell]]) -> Iterator[list[tuple[int, list[str]]]]:
+    """Each row as (column, lines), leaving out the columns that cells of earlier rows reach into."""
+    taken: list[tuple[int, int, int]] = []  # first column, column after the last, row after the last
+    for number, row in enumerate(rows):
+        taken = [span for span in taken if span[2] > number]
+        column, k, placed, added = 0, 0, [], []
+        for cell in row:
+            while k < len(taken) and taken[k][0] <= column:
+                column = max(column, taken[k][1])
+                k += 1
+            placed.append((column, cell.lines))
+            if cell.rows > 1:
+                if added and added[-1][1:] == (column, number + cell.rows):
+                    added[-1] = (added[-1][0], column + cell.columns, number + cell.rows)
+                else:
+                    added.append((column, column + cell.columns, number + cell.rows))
+            column += cell.columns
+        if added:
+            taken = sorted(taken + added)
+        yield placed
+
+
+def _aligned(rows: list[list[_Cell]]) -> list[str]:
+    """Table rows as lines, each cell with all its lines within its column."""
+    table, widths = [], {}
+    for row in _placed(rows):
+        filled = [(column, lines) for column, lines in row if lines]
+        for k, (column, lines) in enumerate(filled[:-1]):
+            if any(len(line) > WIDEST_CELL for line in lines):
+                lines = [part for line in lines for part in _wrapped(line)]
+                filled[k] = (column, lines)
+            widths[column] = max(widths.get(column, 0), min(WIDEST_CELL, max(map(len, lines))))
+        for column, _ in filled[-1:]:
+            widths.setdefault(column, 0)
+        table.append(filled)
+    starts, start = {}, 0
+    for column in sorted(widths):
+        starts[column] = start
+        start += widths[column] + 2
+    out: list[str] = []
+    for filled in table:
+        height = max((len(lines) for _, lines in filled), default=0)
+        texts: list[list[str]] = [[] for _ in range(height)]
+        ends = [0] * height
+        for column, lines in filled:
+            for k, line in enumerate(lines):
+                if line:
+                    gap = min(WIDEST_GAP, max(starts[column] - ends[k], 2 if texts[k] else 0))
+                    texts[k] += [" " * gap, line]
+                    ends[k] = max(starts[column], ends[k]) + len(line)
+        out.extend("".join(parts) for parts in texts)
+    return out
+
+
+def _wrapped(line: str) -> list[str]:
+    return textwrap.wrap(line, WIDEST_CELL, break_long_words=False, break_on_hyphens=False) or [""]
 
 
 def render(page: str | None) -> str:
     """The visible text of one page; empty for a null or empty page."""
     out, outer = _Lines(), []  # ``outer``: layouts interrupted by a table cell
-    tables: list[list[list[list[str]]]] = []
+    tables: list[list[list[_Cell]]] = []
     lists: list[int | None] = []
+    visibility = [(0, True)]  # depth of the elements that set it, and what they set
     hidden = depth = preformatted = 0
     for step, tag, value in walk(page or ""):
         if step == "text":
-            if hidden:
+            if hidden or not visibility[-1][1]:
                 continue
             text = html.unescape(value) if "&" in value else value
             if preformatted:
@@ -232,9 +298,13 @@ def render(page: str | None) -> str:
             depth += 1
             if hidden:
                 continue
-            if tag in UNSEEN or (value and _is_hidden(value)):
+            values = _values(value) if value and (tag in MEASURED or _MATTERS.search(value)) else {}
+            style = values.get("style", "")
+            if tag in UNSEEN or "hidden" in values or _NO_DISPLAY.search(style) or (tag == "dialog" and "open" not in values):
                 hidden = depth
                 continue
+            if style and (settings := _VISIBILITY.findall(style)):
+                visibility.append((depth, settings[-1].lower() not in ("hidden", "collapse")))
             if tag in SPACED and not (tag in ("ul", "ol") and lists):
                 out.space()
             elif tag in BLOCKS:
@@ -245,22 +315,28 @@ def render(page: str | None) -> str:
                 else:
                     out.space()
             elif tag in ("ul", "ol", "menu"):
-                start = _START.search(value)
-                lists.append((int(start[1]) if start else 1) if tag == "ol" else None)
+                out.end_marker()
+                lists.append(_whole(values, "start", 1) if tag == "ol" else None)
                 out.indent = "  " * (len(lists) - 1)
             elif tag == "li":
+                out.end_marker()
                 number = lists[-1] if lists else None
-                out.marker = "- " if number is None else f"{number}. "
                 if number is not None:
+                    number = _whole(values, "value", number)
                     lists[-1] = number + 1
+                if visibility[-1][1]:
+                    out.marker = "- " if number is None else f"{number}. "
             elif tag == "pre":
+                out.end_marker()
                 preformatted += 1
             elif tag == "table":
                 tables.append([])
             elif tag == "tr" and tables:
                 tables[-1].append([])
             elif tag in ("td", "th") and tables:
-                outer.append((out, lists, int(span[1]) if (span := _SPAN.search(value)) else 1))
+                columns = min(max(_whole(values, "colspan", 1), 1), MOST_COLUMNS)
+                rows = min(_whole(values, "rowspan", 1), MOST_ROWS) or MOST_ROWS  # 0: down to the last row
+                outer.append((out, lists, columns, rows))
                 out, lists = _Lines(), []
             elif tag in ("td", "th"):
                 out.add(" ")
@@ -269,16 +345,20 @@ def render(page: str | None) -> str:
         if hidden:
             hidden = 0 if depth < hidden else hidden
             continue
+        if visibility[-1][0] > depth:
+            visibility.pop()
         if tag in ("td", "th") and tables and outer:
-            cell = out.result()
-            out, lists, span = outer.pop()
-            tables[-1][-1].extend([cell, *[[] for _ in range(span - 1)]])
+            lines = out.result()
+            out, lists, columns, rows = outer.pop()
+            tables[-1][-1].append(_Cell(lines, columns, rows))
         elif tag == "table" and tables:
             out.add_lines(_aligned(tables.pop()))
         elif tag == "pre":
             preformatted -= 1
+        elif tag == "li":
+            out.end_marker()
         elif tag in ("ul", "ol", "menu") and lists:
-            out.end_line()
+            out.end_marker()
             lists.pop()
             out.indent = "  " * max(0, len(lists) - 1)
         if tag in SPACED and not (tag in ("ul", "ol") and lists):
