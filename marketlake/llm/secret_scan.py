@@ -6,8 +6,8 @@ slides over each long unbroken string, the count of every character in the windo
 kept up to date as one character enters and one leaves, and a window more varied than
 its character class allows marks a secret. Each window has its own class, so that a
 hexadecimal key is found behind a label too. An allow-list suppresses strings that only
-look random, such as identifiers in the standard UUID form; a placeholder such as
-``example`` hides its own piece of a string, not the keys beside it.
+look random. Identifiers in the standard UUID form, ordinary words and placeholders such
+as ``example`` hide their own piece of a path or assignment, not the keys beside them.
 
 All of it is built-in Spark expressions inside one projection: nothing is shuffled.
 """
@@ -28,8 +28,13 @@ PLACEHOLDER = (
     r"(?:[A-Za-z0-9]{0,7}(?i:example|placeholder|changeme|dummy)[A-Za-z0-9]{0,7}(?![A-Za-z0-9])"
     r"|[A-Za-z0-9]*(?i:0123456789|abcdefghij))"
 )
-#: Unbroken strings, which placeholders end; those that turn out shorter than a window hold nothing.
-CANDIDATE = rf"(?=[A-Za-z0-9+/_=-]{{20}})(?:[+/_=-]|(?<![A-Za-z0-9])(?!{PLACEHOLDER})[A-Za-z0-9]++)++"
+#: A piece that reads as a name: words in one case or in camel case, perhaps with a short number.
+WORD = r"(?:(?=[A-Za-z]{3})(?:(?:[A-Z]?[a-z]{2,}+)++|[A-Z]++)[0-9]{0,4}+(?![A-Za-z0-9]))"
+#: Unbroken strings, which words and placeholders end; those that turn out shorter than a window hold nothing.
+CANDIDATE = rf"(?=[A-Za-z0-9+/_=-]{{20}})(?:[+/_=-]|(?<![A-Za-z0-9])(?!{PLACEHOLDER}|{WORD})[A-Za-z0-9]++)++"
+#: Identifiers that are random but no secret, wherever they stand.
+UUID = r"(?<![A-Za-z0-9])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])"
+UUID_LENGTH = 36
 KINDS = ["assign", "access", "hex", "entropy"]
 MIN_ASSIGNED = 6
 
@@ -39,12 +44,8 @@ ALPHABET = HEX_DIGITS + "ghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_=-"
 #: The least entropy in bits that marks a secret, in windows of hexadecimal digits only and in others.
 HEX_BITS, MIXED_BITS = 3.0, 3.8
 
-#: Strings that are left alone: words in one case and UUIDs.
-ALLOWED = (
-    r"^(?!.*(?:[0-9]|[A-Za-z][A-Z]))",
-    r"^[^a-z0-9]*$",
-    r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-)
+#: Strings that are left alone: words in one case.
+ALLOWED = (r"^(?!.*(?:[0-9]|[A-Za-z][A-Z]))", r"^[^a-z0-9]*$")
 #: Inside a random part, these mark a specimen key, as manuals print them.
 SPECIMEN = r"(?i)example|placeholder|changeme|dummy"
 
@@ -192,8 +193,9 @@ def _random_part(candidate: Column) -> Column:
 
 
 def _random_strings(text: Column, allowed: Sequence[str]) -> Column:
+    without_ids = F.regexp_replace(text, UUID, " " * UUID_LENGTH)
     suspects = F.filter(
-        _located(text, CANDIDATE),
+        _let(without_ids, lambda rest: _located(rest, CANDIDATE)),
         lambda m: (F.length(m["text"]) >= WINDOW)
         & ~F.greatest(F.lit(False), F.lit(False), *[m["text"].rlike(pattern) for pattern in allowed]),
     )
