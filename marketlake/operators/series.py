@@ -5,6 +5,10 @@ own Gold row and the next 30, and new days need only the last 30 bars of their t
 These last bars are stored as a small table of their own, the tails. Silver and Gold are
 partitioned by month, and only months with altered rows are written.
 
+Beside them stand monthly summaries, partial aggregates of Gold per ticker and month. A
+maximum cannot be taken back when its bar is revised, so the month is summarised again;
+all other months keep their partial results.
+
 Most lines of a new snapshot repeat bars that are already known; they alter nothing.
 """
 
@@ -16,17 +20,31 @@ from pyspark.sql import functions as F
 from marketlake.operators.cleaning import clean_lines
 from marketlake.operators.merging import bucket_of, merge_newest_lines, overwrite_partitions, read_partitions
 from marketlake.operators.metrics import LOOKBACK, all_metrics
+from marketlake.operators.reports import SUMMARY_COLUMNS
 from marketlake.schemas import GOLD_COLUMNS, GOLD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, TYPED_BRONZE_SCHEMA
 from marketlake.session import workspace
 
 KEY = ["ticker", "date"]
 BAR = [*KEY, "close", "volume"]
+#: Gold columns whose greatest value is summarised, with their names in the summary.
+MAXIMA = {
+    "date": "latest_date",
+    "close": "latest_close",
+    "ma_7": "latest_ma7",
+    "ma_30": "latest_ma30",
+    "volatility_30": "latest_volatility",
+    "volume_avg_30": "latest_volume_avg",
+}
+SUMMARY_SCHEMA = (
+    "ticker string, latest_date date, latest_close double, latest_ma7 double, latest_ma30 double, "
+    "latest_volatility double, latest_volume_avg double, returns_sum double, returns bigint"
+)
 TAIL_SCHEMA = "ticker string, date date, close double, volume bigint"
 
 
 def series_paths(warehouse: str) -> dict[str, str]:
     root = warehouse.rstrip("/")
-    return {name: f"{root}/{name}" for name in ("newest_lines", "silver", "gold", "tails")}
+    return {name: f"{root}/{name}" for name in ("newest_lines", "silver", "gold", "summaries", "tails")}
 
 
 def month_of(date) -> F.Column:
@@ -96,7 +114,7 @@ def _appended_metrics(tails: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def apply_changes(spark: SparkSession, warehouse: str, changes: DataFrame) -> None:
-    """Bring Gold, the tails and Silver up to date with changed bars, in this order.
+    """Bring Gold, its summaries, the tails and Silver up to date with changed bars, in this order.
 
     Silver is written last because changes are found by comparison with it: after a crash
     halfway, the same lines give the same changes again, and writing them twice does no harm.
@@ -124,6 +142,9 @@ def apply_changes(spark: SparkSession, warehouse: str, changes: DataFrame) -> No
     gold = read_partitions(spark, paths["gold"], GOLD_SCHEMA, months, "month").join(stale, KEY, "left_anti")
     _write_months(gold.select(*GOLD_COLUMNS).unionByName(fresh), paths["gold"], months)
 
+    rewritten = read_partitions(spark, paths["gold"], GOLD_SCHEMA, months, "month")
+    overwrite_partitions(month_summaries(rewritten), paths["summaries"], months, "month")
+
     known = stored.join(changes, KEY, "left_anti").unionByName(_present(changes).select(*BAR)).unionByName(bars)
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
     tails = known.dropDuplicates(KEY).withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= LOOKBACK)
@@ -134,6 +155,28 @@ def apply_changes(spark: SparkSession, warehouse: str, changes: DataFrame) -> No
     _write_months(kept.unionByName(_present(changes).select(*SILVER_COLUMNS)), paths["silver"], months)
 
 
+def month_summaries(gold: DataFrame) -> DataFrame:
+    """Partial aggregates of Gold rows per ticker and month."""
+    return gold.groupBy("ticker", "month").agg(
+        *[F.max(column).alias(name) for column, name in MAXIMA.items()],
+        F.sum("daily_return_pct").alias("returns_sum"),
+        F.count("daily_return_pct").alias("returns"),
+    )
+
+
+def summarised_metrics(spark: SparkSession, warehouse: str) -> DataFrame:
+    """What ``reports.latest_metrics`` returns, put together from the monthly summaries."""
+    months = read_partitions(spark, series_paths(warehouse)["summaries"], SUMMARY_SCHEMA, column="month")
+    return (
+        months.groupBy("ticker")
+        .agg(
+            *[F.max(name).alias(name) for name in MAXIMA.values()],
+            F.try_divide(F.sum("returns_sum"), F.sum("returns")).alias("avg_daily_return"),
+        )
+        .select(*SUMMARY_COLUMNS)
+    )
+
+
 def _write_months(rows: DataFrame, path: str, months: list[int]) -> None:
     overwrite_partitions(rows.withColumn("month", month_of(F.col("date"))), path, months, "month")
 

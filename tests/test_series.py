@@ -9,7 +9,8 @@ import pytest
 
 from marketlake.operators.cleaning import clean_lines
 from marketlake.operators.metrics import gold_metrics
-from marketlake.operators.series import refresh_series, series_paths
+from marketlake.operators.series import refresh_series, series_paths, summarised_metrics
+from marketlake.operators.reports import latest_metrics
 from marketlake.operators.typing import type_bronze
 from marketlake.plans.layers import gold_all_snapshots
 from marketlake.plans.publishing import gold_tail_refresh
@@ -54,17 +55,20 @@ def test_appends_revisions_and_removals(spark, tmp_path):
         refresh_series(spark, str(tmp_path), type_bronze(raw_frame(spark, lines)))
         gold = spark.read.parquet(series_paths(str(tmp_path))["gold"]).drop("month")
         assert _rows(gold) == _rows(gold_metrics(clean_lines(type_bronze(raw_frame(spark, landed)))))
+        summaries, expected = (_rows(t) for t in (summarised_metrics(spark, str(tmp_path)), latest_metrics(gold)))
+        assert [row[:3] + row[4:] for row in summaries] == [row[:3] + row[4:] for row in expected]
+        assert [row[3] for row in summaries] == [pytest.approx(row[3]) for row in expected]
 
 
 def test_only_reached_months_are_written(spark, tmp_path):
     rng = random.Random(5)
-    gold = series_paths(str(tmp_path))["gold"]
+    gold, summaries = (series_paths(str(tmp_path))[name] for name in ("gold", "summaries"))
     bars = _series(rng, "AAA", range(0, 360))
     refresh_series(spark, str(tmp_path), type_bronze(raw_frame(spark, _snapshot(1, bars))))
-    before = _files(gold)
+    before = _files(gold) | _files(summaries)
     refresh_series(spark, str(tmp_path), type_bronze(raw_frame(spark, _snapshot(2, _series(rng, "AAA", [45])))))
-    rewritten = {path.parent.name for path in before - _files(gold)}
-    assert rewritten == {"month=202602", "month=202603"}
+    rewritten = sorted((path.parts[-3], path.parts[-2]) for path in before - _files(gold) - _files(summaries))
+    assert sorted(set(rewritten)) == [(t, m) for t in ("gold", "summaries") for m in ("month=202602", "month=202603")]
 
 
 @pytest.mark.parametrize("crash_after", ["gold", "tails"])
