@@ -82,7 +82,8 @@ def months_reached(silver: DataFrame, changes: DataFrame) -> list[int]:
     series = Window.partitionBy("ticker").orderBy("month")
     through = F.sum("bars").over(series)
     counted = months.withColumns({"through": through, "before": through - F.col("bars")})
-    next_change = F.min(F.when(F.col("changed"), F.col("before"))).over(series.rowsBetween(1, Window.unboundedFollowing))
+    latest_first = Window.partitionBy("ticker").orderBy(F.desc("month"))
+    next_change = F.min(F.when(F.col("changed"), F.col("before"))).over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
     last_change = F.max(F.when(F.col("changed"), F.col("through"))).over(series.rowsBetween(Window.unboundedPreceding, -1))
     distances = counted.withColumns({"ahead": next_change - F.col("through"), "behind": F.col("before") - last_change})
     near = distances.where(F.col("changed") | (F.col("ahead") < LOOKBACK) | (F.col("behind") < LOOKBACK))
@@ -102,7 +103,8 @@ def _reached_metrics(bars: DataFrame, changes: DataFrame) -> DataFrame:
     placed = rows.withColumn("place", F.sum("bar").over(series))
     latest_change = F.max(F.when(F.col("changed"), F.col("place"))).over(series)
     reached = placed.withColumn("reached", (F.col("bar") == 1) & F.coalesce(F.col("place") - latest_change <= LOOKBACK, F.lit(False)))
-    next_reached = F.min(F.when(F.col("reached"), F.col("place"))).over(series.rowsBetween(0, Window.unboundedFollowing))
+    # Looking ahead is looking back in a series sorted the other way, which costs one pass instead of one per row.
+    next_reached = F.min(F.when(F.col("reached"), F.col("place"))).over(Window.partitionBy("ticker").orderBy(F.desc("date")))
     needed = reached.withColumn("needed", next_reached - F.col("place") <= LOOKBACK).where("needed and bar = 1")
     return all_metrics(needed.select(*BAR, "reached")).where("reached").select(*GOLD_COLUMNS)
 
