@@ -131,3 +131,17 @@ def test_refresh_publishes_its_own_run(spark, sf_small, tmp_path):
     newest = spark.read.parquet(f"{sf_small}/fetch_runs.parquet").orderBy(F.col("started_at").desc()).first()
     row = publishing.refresh_end_to_end(spark, sf_small, root, str(tmp_path / "wh")).first()
     assert row["snapshot"] == newest["snapshot"] and row["rows_ingested"] > 1
+
+
+def test_silver_is_rebuilt_from_the_newest_lines_without_ranking_them_again(spark):
+    from marketlake.operators.cleaning import clean_lines, clean_newest_lines, keep_newest_line
+    from marketlake.operators.typing import type_bronze
+    from tests.rows import raw_frame, raw_line
+
+    # Made-up lines: a revised bar, and one whose newest line has no close.
+    lines = [raw_line(1), raw_line(2, close=10.9), raw_line(3, ticker="BBB"), raw_line(4, ticker="BBB", close=None)]
+    typed = type_bronze(raw_frame(spark, lines))
+    newest = keep_newest_line(typed).localCheckpoint()
+    silver = clean_newest_lines(newest)
+    assert sorted(silver.collect()) == sorted(clean_lines(typed).collect()) and silver.count() == 1
+    assert "Exchange" not in silver._jdf.queryExecution().executedPlan().toString()
