@@ -25,6 +25,13 @@ def test_gold_needs_one_shuffle_on_ticker_after_deduplication(spark, sf_small):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_prices_that_are_only_judged_do_not_travel_to_gold(spark, sf_small):
+    text = layers.gold_all_snapshots(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    kept = next(line for line in text.split("WindowGroupLimit")[1].splitlines() if "Project [" in line)
+    assert re.search(r"\bclose#\d+[,\]]", kept)
+    assert not re.search(r"\b(open|high|low)#\d+[,\]]", kept)
+
+
 def test_reports_stay_in_the_jvm(spark, sf_small):
     for df in (reports.latest_metrics(spark, sf_small), reports.signal_disagreement(spark, sf_small)):
         text = plan_text(df)
