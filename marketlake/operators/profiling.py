@@ -267,29 +267,23 @@ def stale_tickers(silver: DataFrame, days: int = 5) -> DataFrame:
 def snapshot_coverage_gaps(typed: DataFrame) -> DataFrame:
     """Dates a ticker's previous snapshot carried, inside both snapshots' date range, that a snapshot lacks.
 
-    Each (ticker, snapshot) is paired with the ticker's previous snapshot by a
-    window over one row per snapshot; the previous snapshot's dates are relabelled
-    to their successor and anti-joined with the successor's own dates, so every
-    date is compared once and no snapshot pairs are formed.
+    The dates of a ticker in a snapshot are one short list, bounded by the calendar. A
+    window over one row per snapshot puts the previous snapshot's list beside it, so the
+    feed is shuffled once and no dates are joined.
     """
-    keys = typed.where(F.col("date").isNotNull()).select("ticker", "snapshot", "date").distinct()
-    spans = keys.groupBy("ticker", "snapshot").agg(F.min("date").alias("_from"), F.max("date").alias("_to"))
+    dated = typed.where(F.col("date").isNotNull() & F.col("ticker").isNotNull())
+    carried = dated.groupBy("ticker", "snapshot").agg(F.collect_set("date").alias("_dates"))
     in_order = Window.partitionBy("ticker").orderBy("snapshot")
-    paired = spans.withColumns({f"_prev{c}": F.lag(c).over(in_order) for c in ("snapshot", "_from", "_to")})
-    paired = paired.where(F.col("_prevsnapshot").isNotNull()).select(
+    paired = carried.withColumns(
+        {"previous_snapshot": F.lag("snapshot").over(in_order), "_before": F.lag("_dates").over(in_order)}
+    ).where(F.col("previous_snapshot").isNotNull())
+    first, last = F.array_min("_dates"), F.array_max("_dates")
+    lost = F.filter(F.array_except("_before", "_dates"), lambda day: day.between(F.col("_first"), F.col("_last")))
+    found = paired.withColumns({"_first": first, "_last": last}).withColumn("_lost", lost).where(F.size("_lost") > 0)
+    return found.select(
         "ticker",
         "snapshot",
-        F.col("_prevsnapshot").alias("previous_snapshot"),
-        F.greatest("_from", "_prev_from").alias("_lo"),
-        F.least("_to", "_prev_to").alias("_hi"),
-    )
-    carried_before = keys.join(
-        paired.withColumnRenamed("snapshot", "_next").withColumnRenamed("previous_snapshot", "snapshot"),
-        ["ticker", "snapshot"],
-    ).where(F.col("date").between(F.col("_lo"), F.col("_hi")))
-    lost = carried_before.select(
-        "ticker", F.col("_next").alias("snapshot"), F.col("snapshot").alias("previous_snapshot"), "date"
-    ).join(keys, ["ticker", "snapshot", "date"], "left_anti")
-    return lost.groupBy("ticker", "snapshot", "previous_snapshot").agg(
-        F.count(F.lit(1)).alias("lost_dates"), F.min("date").alias("first_lost")
+        "previous_snapshot",
+        F.size("_lost").cast("long").alias("lost_dates"),
+        F.array_min("_lost").alias("first_lost"),
     )

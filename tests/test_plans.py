@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from marketlake.plans import layers, reports
+from marketlake.plans import layers, profiles, reports
 
 
 def plan_text(df) -> str:
@@ -32,6 +32,11 @@ def test_prices_that_are_only_judged_do_not_travel_to_gold(spark, sf_small):
     assert not re.search(r"\b(open|high|low)#\d+[,\]]", kept)
 
 
+def test_coverage_gaps_read_the_feed_once_and_join_nothing(spark, sf_small):
+    text = plan_text(profiles.snapshot_coverage_gaps(spark, sf_small))
+    assert "Join" not in text and text.count("FileScan") == 1
+
+
 def test_reports_stay_in_the_jvm(spark, sf_small):
     for df in (reports.latest_metrics(spark, sf_small), reports.signal_disagreement(spark, sf_small)):
         text = plan_text(df)
