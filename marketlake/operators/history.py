@@ -32,9 +32,10 @@ def needed_lines(raw: DataFrame) -> DataFrame:
     """The landed lines, unchanged, that decide a bar: the newest one of each ticker and date.
 
     A newest line that fails a cleaning rule is kept too: without it an older one would return.
+    Lines are spread by bar before they are ranked, so no task sorts all whole lines of a large file.
     """
     dated = raw.withColumn("_day", utc_date("date")).where(F.col("_day").isNotNull())
-    return keep_newest_line(dated, ("ticker", "_day")).select(raw.columns)
+    return keep_newest_line(dated.repartition("ticker", "_day"), ("ticker", "_day")).select(raw.columns)
 
 
 def snapshot_needs(raw: DataFrame, needed: DataFrame) -> DataFrame:

@@ -42,7 +42,9 @@ def silver_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.bar_versions(type_bronze(bar_feed(spark, data_dir)))
 
 
-def _fingerprint(silver: DataFrame) -> tuple:
+def _fingerprint(lines: DataFrame) -> tuple:
+    """Row count and content hash of Silver built from landed lines, which are spread by bar before they are sorted."""
+    silver = clean_lines(type_bronze(lines).repartition("ticker", "date"))
     return tuple(silver.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*silver.columns))).first())
 
 
@@ -56,6 +58,6 @@ def bronze_compaction(spark: SparkSession, data_dir: str, warehouse: str | None
     path = f"{warehouse or fresh_dir(spark, 'warehouse')}/compacted_bronze"
     ops.needed_lines(lines).write.mode("overwrite").parquet(path)
     compacted = spark.read.schema(lines.schema).parquet(path)
-    if _fingerprint(clean_lines(type_bronze(compacted))) != _fingerprint(clean_lines(type_bronze(lines))):
+    if _fingerprint(compacted) != _fingerprint(lines):
         raise ValueError(f"Silver changes when it is built from {path}")
     return ops.snapshot_needs(lines, compacted)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from marketlake.operators.history import needed_lines
 from marketlake.operators.profiling import backfilled_bars, snapshot_coverage_gaps, snapshot_revisions
 from marketlake.operators.typing import type_bronze
 from tests.rows import raw_frame, raw_line
@@ -34,3 +35,11 @@ def test_backfill_counts_dates_before_all_earlier_history(spark):
 def test_gaps_are_dates_that_the_next_snapshot_skips(spark):
     bars = [(FIRST, day, 9.5) for day in (1, 5, 6, 7)] + [(SECOND, 5, 9.5), (SECOND, 7, 9.5), (SECOND, 8, 9.5)]
     assert [tuple(r) for r in snapshot_coverage_gaps(_typed(spark, bars)).collect()] == [("AAA", SECOND, FIRST, 1, _day(6))]
+
+
+def test_landed_lines_are_not_sorted_before_they_are_spread_by_bar(spark):
+    lines = [raw_line(1), raw_line(2, close=10.9), raw_line(3, ticker="BBB")]
+    needed = needed_lines(raw_frame(spark, lines))
+    before_the_shuffle = needed._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "Sort" not in before_the_shuffle and "Window" not in before_the_shuffle
+    assert sorted(row["_seq"] for row in needed.collect()) == [2, 3]
