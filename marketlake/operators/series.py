@@ -14,15 +14,20 @@ Most lines of a new snapshot repeat bars that are already known; they alter noth
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from marketlake.operators.cleaning import clean_lines
+from marketlake.operators.cleaning import fill_corporate_actions, passes_rules_alone
 from marketlake.operators.merging import bucket_of, merge_newest_lines, overwrite_partitions, read_partitions
 from marketlake.operators.metrics import LOOKBACK, all_metrics
 from marketlake.operators.reports import SUMMARY_COLUMNS
 from marketlake.schemas import GOLD_COLUMNS, GOLD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, TYPED_BRONZE_SCHEMA
-from marketlake.session import workspace
+from marketlake.session import fresh_dir
+from marketlake.sources import filesystem
 
 KEY = ["ticker", "date"]
 BAR = [*KEY, "close", "volume"]
@@ -35,11 +40,15 @@ MAXIMA = {
     "volatility_30": "latest_volatility",
     "volume_avg_30": "latest_volume_avg",
 }
-SUMMARY_SCHEMA = (
-    "ticker string, latest_date date, latest_close double, latest_ma7 double, latest_ma30 double, "
-    "latest_volatility double, latest_volume_avg double, returns_sum double, returns bigint"
+SUMMARY_SCHEMA = StructType(
+    [
+        StructField("ticker", StringType()),
+        *[StructField(name, GOLD_SCHEMA[column].dataType) for column, name in MAXIMA.items()],
+        StructField("returns_sum", DoubleType()),
+        StructField("returns", LongType()),
+    ]
 )
-TAIL_SCHEMA = "ticker string, date date, close double, volume bigint"
+TAIL_SCHEMA = StructType([SILVER_SCHEMA[name] for name in BAR])
 
 
 def series_paths(warehouse: str) -> dict[str, str]:
@@ -58,11 +67,24 @@ def _months(rows: DataFrame) -> list[int]:
     return sorted(row[0] for row in found.collect())
 
 
-def bar_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Keys whose bar differs between two Silver tables, with the new bar as ``now`` (null: removed)."""
-    values = [c for c in SILVER_COLUMNS if c not in KEY]
-    was, now = (side.select(*KEY, F.struct(*values).alias(name)) for side, name in ((old, "was"), (new, "now")))
-    return was.join(now, KEY, "full").where(~F.col("was").eqNullSafe(F.col("now"))).select(*KEY, "now")
+@contextmanager
+def _stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` computed once and read back from a scratch folder, which goes when the block ends."""
+    spark = rows.sparkSession
+    folder = fresh_dir(spark, "series")
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        filesystem.remove_own_folder(spark, folder)
+
+
+def bar_changes(published: DataFrame, newest: DataFrame) -> DataFrame:
+    """Keys whose newest line gives another bar than Silver has, with that bar as ``now`` (null: removed)."""
+    bar = F.struct(*[c for c in SILVER_COLUMNS if c not in KEY])
+    now = fill_corporate_actions(newest).select(*KEY, F.when(passes_rules_alone(newest), bar).alias("now"))
+    was = published.select(*KEY, bar.alias("was"))
+    return now.join(was, KEY, "left").where(~F.col("was").eqNullSafe(F.col("now"))).select(*KEY, "now")
 
 
 def _present(changes: DataFrame) -> DataFrame:
@@ -122,14 +144,14 @@ def apply_changes(spark: SparkSession, warehouse: str, changes: DataFrame) -> No
     halfway, the same lines give the same changes again, and writing them twice does no harm.
     """
     paths = series_paths(warehouse)
-    workspace(spark)
     buckets = sorted(row[0] for row in changes.select(bucket_of(F.col("ticker"))).distinct().collect())
     stored = read_partitions(spark, paths["tails"], TAIL_SCHEMA, buckets).select(*BAR)
     silver = read_partitions(spark, paths["silver"], SILVER_SCHEMA, column="month")
 
     ends = stored.groupBy("ticker").agg(F.max("date").alias("end"))
     starts = changes.groupBy("ticker").agg(F.min("date").alias("start"))
-    appended = starts.join(ends, "ticker").where("start > end").select("ticker")
+    # A ticker without a tail has no bars yet, so all of its bars are new days.
+    appended = starts.join(ends, "ticker", "left").where("end is null or start > end").select("ticker")
     inside = changes.join(appended, "ticker", "left_anti")
     around = silver.where(F.col("month").isin(months_reached(silver, inside)))
     around = around.join(inside.select("ticker").distinct(), "ticker", "left_semi").join(inside, KEY, "left_anti")
@@ -137,19 +159,19 @@ def apply_changes(spark: SparkSession, warehouse: str, changes: DataFrame) -> No
     fresh = _appended_metrics(
         stored.join(appended, "ticker", "left_semi"), _present(changes.join(appended, "ticker", "left_semi"))
     ).unionByName(_reached_metrics(bars, inside))
-    fresh = fresh.checkpoint(eager=True)
-
-    stale = fresh.select(*KEY).unionByName(changes.select(*KEY)).distinct()
-    months = _months(stale)
-    gold = read_partitions(spark, paths["gold"], GOLD_SCHEMA, months, "month").join(stale, KEY, "left_anti")
-    _write_months(gold.select(*GOLD_COLUMNS).unionByName(fresh), paths["gold"], months)
+    with _stored(fresh) as fresh:
+        stale = fresh.select(*KEY).unionByName(changes.select(*KEY))
+        months = _months(stale)
+        gold = read_partitions(spark, paths["gold"], GOLD_SCHEMA, months, "month").join(stale, KEY, "left_anti")
+        _write_months(gold.select(*GOLD_COLUMNS).unionByName(fresh), paths["gold"], months)
 
     rewritten = read_partitions(spark, paths["gold"], GOLD_SCHEMA, months, "month")
     overwrite_partitions(month_summaries(rewritten), paths["summaries"], months, "month")
 
+    # A bar can stand in several of these; equal dates share a rank, so only the few last ones are compared.
     known = stored.join(changes, KEY, "left_anti").unionByName(_present(changes).select(*BAR)).unionByName(bars)
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
-    tails = known.dropDuplicates(KEY).withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= LOOKBACK)
+    tails = known.withColumn("age", F.dense_rank().over(newest_first)).where(F.col("age") <= LOOKBACK).dropDuplicates(KEY)
     overwrite_partitions(tails.select(*BAR, bucket_of(F.col("ticker")).alias("bucket")), paths["tails"], buckets)
 
     months = _months(changes)
@@ -189,11 +211,11 @@ def refresh_series(spark: SparkSession, warehouse: str, typed_lines: DataFrame)
     buckets = merge_newest_lines(spark, paths["newest_lines"], typed_lines)
     if not buckets:
         return
-    keys = typed_lines.select(*KEY).distinct()
-    newest = read_partitions(spark, paths["newest_lines"], TYPED_BRONZE_SCHEMA, buckets).drop("bucket")
-    published = read_partitions(spark, paths["silver"], SILVER_SCHEMA, _months(keys), "month")
-    changes = bar_changes(published.join(keys, KEY, "left_semi"), clean_lines(newest.join(keys, KEY, "left_semi")))
-    workspace(spark)
-    changes = changes.checkpoint(eager=True)
-    if not changes.isEmpty():
-        apply_changes(spark, warehouse, changes)
+    # Only a key whose newest line has just arrived can have another bar than before.
+    arrived = F.broadcast(typed_lines.select("snapshot").distinct())
+    newest = read_partitions(spark, paths["newest_lines"], TYPED_BRONZE_SCHEMA, buckets).dropna(subset=KEY)
+    newest = newest.join(arrived, "snapshot", "left_semi")
+    published = read_partitions(spark, paths["silver"], SILVER_SCHEMA, _months(newest), "month")
+    with _stored(bar_changes(published, newest)) as changes:
+        if not changes.isEmpty():
+            apply_changes(spark, warehouse, changes)

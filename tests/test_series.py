@@ -99,3 +99,19 @@ def test_a_refresh_that_stopped_halfway_can_be_repeated(spark, tmp_path, monkeyp
 def test_the_job_equals_gold_over_all_snapshots(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert _rows(gold_tail_refresh(spark, data_dir)) == _rows(gold_all_snapshots(spark, data_dir))
+
+
+def test_all_bars_of_a_new_ticker_are_new_days(spark, tmp_path, monkeypatch):
+    from marketlake.operators import series
+
+    compared, reached = [], series._reached_metrics
+
+    def noted(bars, changes):
+        compared.append(changes.count())
+        return reached(bars, changes)
+
+    monkeypatch.setattr(series, "_reached_metrics", noted)
+    bars = _series(random.Random(7), "AAA", range(40))
+    refresh_series(spark, str(tmp_path), type_bronze(raw_frame(spark, _snapshot(1, bars))))
+    gold = spark.read.parquet(series_paths(str(tmp_path))["gold"])
+    assert compared == [0] and gold.count() == 40
