@@ -145,3 +145,20 @@ def test_silver_is_rebuilt_from_the_newest_lines_without_ranking_them_again(spar
     silver = clean_newest_lines(newest)
     assert sorted(silver.collect()) == sorted(clean_lines(typed).collect()) and silver.count() == 1
     assert "Exchange" not in silver._jdf.queryExecution().executedPlan().toString()
+
+
+def test_partitions_are_rewritten_from_themselves_without_a_stored_copy(spark, tmp_path):
+    from pathlib import Path
+
+    from marketlake.operators.merging import overwrite_partitions
+    from marketlake.session import workspace
+
+    kept = Path(workspace(spark).removeprefix("file:"))
+    before = set(kept.rglob("rdd-*"))
+    rows = spark.range(40).withColumn("bucket", (F.col("id") % 4).cast("int"))
+    overwrite_partitions(rows, str(tmp_path / "table"), range(4))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    overwrite_partitions(table.where("bucket = 1 and id > 20"), str(tmp_path / "table"), [1, 2])
+    left = {row["id"] for row in spark.read.parquet(str(tmp_path / "table")).collect()}
+    assert left == {n for n in range(40) if n % 4 in (0, 3) or n % 4 == 1 and n > 20}
+    assert set(kept.rglob("rdd-*")) == before
